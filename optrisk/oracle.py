@@ -1,0 +1,3 @@
+"""DuckDB SQL stating the result of queries, used to test the Spark jobs."""
+
+ORACLE_SQL: dict[str, str] = {}
