@@ -63,6 +63,14 @@ def normal_tail(x: Column) -> Column:
     )
 
 
+def phi_from_tail(x: Column, tail: Column) -> Column:
+    """Phi(x) given ``tail = normal_tail(x)``; ``phi_from_tail(-x, tail)`` is Phi(-x).
+
+    The tail depends on |x| only, so a staged tail column serves both signs.
+    """
+    return 0.5 * (1 + F.signum(x) * (1 - 2 * tail))
+
+
 def normal_cdf(x: Column) -> Column:
     """Phi(x); NULL stays NULL."""
-    return 0.5 * (1 + F.signum(x) * (1 - 2 * normal_tail(x)))
+    return phi_from_tail(x, normal_tail(x))

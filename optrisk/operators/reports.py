@@ -121,9 +121,16 @@ def ticker_risk_overview(scored: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def spike_risk_watchlist(with_volume: DataFrame) -> DataFrame:
-    return with_volume.where(
-        F.col("risk").isin("avoid", "caution") & (F.col("weird_vol") == 1)
-    ).select("name", "ticker", "score", "risk", "vol_dt", "tot_vol", "ma20")
+    """Contracts labelled avoid or caution whose underlying's latest volume is a spike.
+
+    The test is one condition over both sides of the volume join, so the
+    optimizer keeps it above the join, where ``risk`` is a finished column,
+    instead of pushing it down and inlining the whole valuation into a filter.
+    """
+    flagged_risk = F.when(F.col("weird_vol") == 1, F.col("risk"))
+    return with_volume.where(flagged_risk.isin("avoid", "caution")).select(
+        "name", "ticker", "score", "risk", "vol_dt", "tot_vol", "ma20"
+    )
 
 
 def replicate_rows(df: DataFrame, m: int = 10) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from optrisk.config import DEFAULT_PARAMS, RiskParams
 from optrisk.functions import pricing
-from optrisk.functions.normal import normal_cdf
+from optrisk.functions.normal import normal_tail, phi_from_tail
 
 
 def attach_market_inputs(
@@ -79,7 +79,7 @@ def value_contracts(
 
     Adds ``t, mid, bs, delta, itm_prob, be, be_dist, s_up10, s_dn10,
     bs_up10, bs_dn10, vol_up25, bs_vol_up, up10_ret, dn10_ret, spr, prem,
-    iv_gap`` plus the staged helpers ``d1*``/``d2*``. Pricing uses historical
+    iv_gap`` plus the staged helpers ``d1*``, ``d2*`` and ``tail_*``. Pricing uses historical
     volatility, never the quoted ``iv``.
     """
     c = F.col
@@ -98,17 +98,29 @@ def value_contracts(
     staged = staged.withColumns(d1s)
     d2s = {f"d2{tag}": pricing.d2(c(f"d1{tag}"), c("t"), c(v)) for tag, (_, v) in _CASES.items()}
     staged = staged.withColumns(d2s)
+    tails = {
+        f"tail_{d}{tag}": normal_tail(c(f"{d}{tag}")) for tag in _CASES for d in ("d1", "d2")
+    }
+    staged = staged.withColumns(tails)
     prices = {
-        f"bs{tag}": pricing.price_from_d(
-            c("type"), c(s), c("k"), c("t"), c("rf"), c(f"d1{tag}"), c(f"d2{tag}")
+        f"bs{tag}": pricing.price_from_tails(
+            c("type"),
+            c(s),
+            c("k"),
+            c("t"),
+            c("rf"),
+            c(f"d1{tag}"),
+            c(f"d2{tag}"),
+            c(f"tail_d1{tag}"),
+            c(f"tail_d2{tag}"),
         )
         for tag, (s, _) in _CASES.items()
     }
     valued = staged.withColumns(
         {
             **prices,
-            "delta": pricing.delta_from_d(c("type"), c("d1")),
-            "itm_prob": pricing.itm_from_d(c("type"), c("d2")),
+            "delta": pricing.delta_from_tail(c("type"), c("d1"), c("tail_d1")),
+            "itm_prob": pricing.itm_from_tail(c("type"), c("d2"), c("tail_d2")),
             "be": break_even(c("type"), c("k"), c("mid")),
         }
     )
@@ -125,7 +137,10 @@ def value_contracts(
 
 
 def phi_of_d(valued: DataFrame) -> DataFrame:
-    """Phi at each contract's base ``d1`` and ``d2``."""
+    """Phi at each contract's base ``d1`` and ``d2``, from their staged tails."""
     return valued.withColumns(
-        {"phi_d1": normal_cdf(F.col("d1")), "phi_d2": normal_cdf(F.col("d2"))}
+        {
+            "phi_d1": phi_from_tail(F.col("d1"), F.col("tail_d1")),
+            "phi_d2": phi_from_tail(F.col("d2"), F.col("tail_d2")),
+        }
     )
