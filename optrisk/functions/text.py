@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # White space removed from both ends of a cell: space, tab, CR and LF.
-_EDGE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
+_EDGE_SPACE = " \t\r\n"
 # A plain decimal number with an optional sign and exponent.
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Trade dates such as 6/23/2025 or 06/23/2025.
@@ -22,10 +22,11 @@ _ISO_STAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 def clean_cell(c: Column) -> Column:
     """Delete every U+00A0, then strip space, tab, CR and LF from both ends.
 
-    Spark's ``trim`` removes neither tabs nor U+00A0, hence the regex.
-    NULL stays NULL.
+    Spark's plain ``trim`` removes neither tabs nor U+00A0, so the space is
+    deleted with a literal replace and the ends are trimmed of the listed
+    characters; neither needs a regular expression. NULL stays NULL.
     """
-    return F.regexp_replace(F.regexp_replace(c, "\u00a0", ""), _EDGE_SPACE, "")
+    return F.btrim(F.replace(c, F.lit("\u00a0"), F.lit("")), F.lit(_EDGE_SPACE))
 
 
 def parse_decimal(c: Column) -> Column:
@@ -42,7 +43,7 @@ def parse_number_cell(c: Column) -> Column:
 
     ``1,204`` gives 1204, ``45.31%`` 45.31, ``-0.25`` -0.25, ``-`` NULL.
     """
-    return parse_decimal(F.regexp_replace(clean_cell(c), "[,%]", ""))
+    return parse_decimal(F.translate(clean_cell(c), ",%", ""))
 
 
 def parse_volume_text(c: Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from optrisk.config import DEFAULT_PARAMS, RiskParams
-from optrisk.functions.text import clean_cell, parse_last_trade, parse_number_cell
+from optrisk.functions.text import clean_cell, parse_decimal, parse_last_trade, parse_number_cell
 
 SECTION_CHUNK_ROWS = 1 << 16
 
@@ -96,6 +96,29 @@ def normalize_headers(grid: DataFrame) -> DataFrame:
     )
 
 
+# Header fields whose cell positions travel with each header, so contract
+# rows pick their cells without searching the header again.
+LAYOUT_FIELDS = {
+    "last_trade": "Last Trade Date",
+    "last_trade_edt": "Last Trade Date (EDT)",
+    "k": "Strike",
+    "last_px": "Last Price",
+    "bid": "Bid",
+    "ask": "Ask",
+    "chg": "Change",
+    "pct_chg": "% Change",
+    "opt_vol": "Volume",
+    "oi": "Open Interest",
+    "iv": "Implied Volatility",
+}
+
+
+def _header_event(clean_header: Column) -> Column:
+    """A header and the 1-based position of each known field in it (0 if absent)."""
+    layout = F.struct(*[F.array_position(clean_header, h).cast("int").alias(c) for c, h in LAYOUT_FIELDS.items()])
+    return F.struct(clean_header.alias("names"), layout.alias("layout"))
+
+
 def parse_chain_sections(grid: DataFrame, chunk_rows: int = SECTION_CHUNK_ROWS) -> DataFrame:
     """Contract rows tagged ``call`` or ``put``, each with the header that applies to it.
 
@@ -103,6 +126,13 @@ def parse_chain_sections(grid: DataFrame, chunk_rows: int = SECTION_CHUNK_ROWS)
     letters and six digits and some marker and some header precede it in the
     same file; everything else is dropped.
     """
+    return sections_with_layout(grid, chunk_rows).select(
+        "file", "row_no", "type", "name", "header", "cells"
+    )
+
+
+def sections_with_layout(grid: DataFrame, chunk_rows: int = SECTION_CHUNK_ROWS) -> DataFrame:
+    """``parse_chain_sections`` plus ``layout``: the header's field positions."""
     first = _first_cell()
     marker = F.when(first == CALLS_MARKER, F.lit("call")).when(first == PUTS_MARKER, F.lit("put"))
     is_header = first == HEADER_FIRST_CELL
@@ -113,7 +143,7 @@ def parse_chain_sections(grid: DataFrame, chunk_rows: int = SECTION_CHUNK_ROWS)
         first.alias("name"),
         F.floor(F.col("row_no") / chunk_rows).alias("chunk"),
         marker.alias("type_ev"),
-        F.when(is_header, _clean_cells(F.col("cells"))).alias("hdr_ev"),
+        F.when(is_header, _header_event(_clean_cells(F.col("cells")))).alias("hdr_ev"),
         F.lit(False).alias("seed"),
     ).where(
         F.col("type_ev").isNotNull()
@@ -174,7 +204,15 @@ def parse_chain_sections(grid: DataFrame, chunk_rows: int = SECTION_CHUNK_ROWS)
             & F.col("type").isNotNull()
             & F.col("header").isNotNull()
         )
-        .select("file", "row_no", "type", "name", "header", "cells")
+        .select(
+            "file",
+            "row_no",
+            "type",
+            "name",
+            F.col("header.names").alias("header"),
+            "cells",
+            F.col("header.layout").alias("layout"),
+        )
     )
 
 
@@ -256,28 +294,50 @@ def clean_chain_dates(sections: DataFrame) -> DataFrame:
     )
 
 
+def _cell_at(position: Column) -> Column:
+    return F.get(F.col("cells"), position - 1)
+
+
 def typed_contract_rows(sections: DataFrame, params: RiskParams = DEFAULT_PARAMS) -> DataFrame:
-    """Every contract row typed, before de-duplication by name."""
-    num = {c: parse_number_cell(cell_under(h)) for h, c in [
-        ("Strike", "k"),
-        ("Last Price", "last_px"),
-        ("Bid", "bid"),
-        ("Ask", "ask"),
-        ("Change", "chg"),
-        ("% Change", "pct_chg"),
-        ("Volume", "opt_vol"),
-        ("Open Interest", "oi"),
-    ]}
-    return sections.select(
+    """Every contract row typed, before de-duplication by name.
+
+    ``sections`` comes from ``sections_with_layout`` (or ``parse_chain_sections``,
+    whose headers are then searched here). Cells are picked by the
+    header's carried positions, cleaned, then parsed, in three projections:
+    a single projection holding all the text work generates a method too
+    large for the JVM to compile, and runs several times slower.
+    """
+    if "layout" not in sections.columns:
+        sections = sections.withColumn("layout", _header_event(F.col("header")).getField("layout"))
+    numeric = [c for c in LAYOUT_FIELDS if not c.startswith("last_trade")]
+    picked = sections.select(
+        "file",
+        "row_no",
+        "name",
+        "type",
+        *[_cell_at(F.col(f"layout.{c}")).alias(f"raw_{c}") for c in LAYOUT_FIELDS],
+    )
+    cleaned = picked.select(
+        "file",
+        "row_no",
+        "name",
+        "type",
+        *[F.translate(clean_cell(F.col(f"raw_{c}")), ",%", "").alias(f"txt_{c}") for c in numeric],
+        *[clean_cell(F.col(f"raw_{c}")).alias(f"txt_{c}") for c in ("last_trade", "last_trade_edt")],
+    )
+    iv_num = parse_decimal(F.col("txt_iv"))
+    return cleaned.select(
         "file",
         "row_no",
         ticker_of(F.col("name")).alias("ticker"),
         "name",
         "type",
         expiry_of(F.col("name")).alias("exp"),
-        last_trade_of().alias("last_trade"),
-        *[v.alias(k) for k, v in num.items()],
-        _iv_from_number(parse_number_cell(cell_under("Implied Volatility")), params).alias("iv"),
+        F.coalesce(parse_last_trade(F.col("txt_last_trade")), parse_last_trade(F.col("txt_last_trade_edt"))).alias(
+            "last_trade"
+        ),
+        *[parse_decimal(F.col(f"txt_{c}")).alias(c) for c in numeric if c != "iv"],
+        _iv_from_number(iv_num, params).alias("iv"),
     )
 
 

@@ -112,13 +112,17 @@ class RiskPipeline:
 
     # chain
     @cached_property
-    def sections(self) -> DataFrame:
+    def sections_with_layout(self) -> DataFrame:
         assert self.grid is not None, "chain sheets are needed"
-        return chain_ops.parse_chain_sections(self.grid)
+        return chain_ops.sections_with_layout(self.grid)
+
+    @cached_property
+    def sections(self) -> DataFrame:
+        return self.sections_with_layout.drop("layout")
 
     @cached_property
     def chain(self) -> DataFrame:
-        return chain_ops.chain_ingest(self.sections, self.params)
+        return chain_ops.chain_ingest(self.sections_with_layout, self.params)
 
     @cached_property
     def with_market(self) -> DataFrame:

@@ -75,6 +75,7 @@ def _priced(spark, rows):
 @pytest.mark.parametrize("vec", VECTORS)
 def test_black_scholes_known_values(spark, vec):
     s, k, t, r, v, d1, d2, call, put, cdelta, citm = vec
+    s, k, t, r, v = map(float, (s, k, t, r, v))
     rows = _priced(spark, [("call", s, k, t, r, v), ("put", s, k, t, r, v)]).orderBy("typ").collect()
     c, p = rows
     assert round(c.d1, 6) == d1 and round(c.d2, 6) == d2

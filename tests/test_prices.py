@@ -26,6 +26,7 @@ def _load(n):
 
 
 def _series(spark, closes, ticker="TKA"):
+    closes = [None if c is None else float(c) for c in closes]
     return _bars(spark, [(ticker, _day(i), c, c, c, c, c, 1000.0, _load(i)) for i, c in enumerate(closes)])
 
 
