@@ -28,7 +28,11 @@ DAILY_SPIKE_COLUMNS = ["ticker", "dt", "tot_vol", "ma20", "weird_vol"]
 
 
 def clean_volume(raw: DataFrame) -> DataFrame:
-    """Typed exchange rows; rows whose date cannot be read keep a NULL ``dt``."""
+    """Typed exchange rows; rows whose date cannot be read keep a NULL ``dt``.
+
+    ``received_at`` is typed as a session-time-zone timestamp whether the
+    source stored it with or without a time zone.
+    """
     return raw.select(
         parse_us_date(F.col("trade_date")).alias("dt"),
         F.col("options_class").alias("cls"),
@@ -36,7 +40,7 @@ def clean_volume(raw: DataFrame) -> DataFrame:
         F.col("product_type").alias("prod"),
         F.col("exchange").alias("exch"),
         parse_volume_text(F.col("volume")).alias("vol"),
-        "received_at",
+        F.col("received_at").cast("timestamp").alias("received_at"),
     )
 
 
