@@ -63,6 +63,30 @@ def normal_tail(x: Column) -> Column:
     )
 
 
+def _sql_horner(a: str, coefficients: tuple[float, ...]) -> str:
+    acc = f"{coefficients[0]!r}D"
+    for c in coefficients[1:]:
+        acc = f"({acc} * {a} + {c!r}D)"
+    return acc
+
+
+def normal_tail_expr(column: str) -> Column:
+    """``normal_tail`` of a named column, built from SQL text in a single call.
+
+    The Column-API form issues one JVM call per operator; a valuation with
+    eight tails spends about a second just building them. The SQL text is
+    the same expression.
+    """
+    a = f"abs(`{column}`)"
+    gauss = f"exp(-{a} * {a} / 2D)"
+    rational = f"{gauss} * {_sql_horner(a, HART_NUMERATOR)} / {_sql_horner(a, HART_DENOMINATOR)}"
+    fraction = f"{gauss} / ({a} + 1D / ({a} + 2D / ({a} + 3D / ({a} + 4D / ({a} + 0.65D))))) / {SQRT_TWO_PI!r}D"
+    return F.expr(
+        f"CASE WHEN {a} < {HART_SWITCH!r}D THEN {rational} WHEN {a} < {TAIL_END!r}D THEN {fraction} "
+        f"WHEN {a} >= {TAIL_END!r}D THEN 0D END"
+    )
+
+
 def phi_from_tail(x: Column, tail: Column) -> Column:
     """Phi(x) given ``tail = normal_tail(x)``; ``phi_from_tail(-x, tail)`` is Phi(-x).
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from optrisk.config import DEFAULT_PARAMS, RiskParams
 from optrisk.functions import pricing
-from optrisk.functions.normal import normal_tail, phi_from_tail
+from optrisk.functions.normal import normal_tail_expr, phi_from_tail
 
 
 def attach_market_inputs(
@@ -72,36 +72,24 @@ _CASES = {
 }
 
 
-def value_contracts(
-    contracts: DataFrame, params: RiskParams = DEFAULT_PARAMS
-) -> DataFrame:
-    """Add valuation and stress columns to contracts that carry market inputs.
+_STAGE_CACHE: dict[tuple[str, RiskParams], list[dict[str, Column]]] = {}
 
-    Adds ``t, mid, bs, delta, itm_prob, be, be_dist, s_up10, s_dn10,
-    bs_up10, bs_dn10, vol_up25, bs_vol_up, up10_ret, dn10_ret, spr, prem,
-    iv_gap`` plus the staged helpers ``d1*``, ``d2*`` and ``tail_*``. Pricing uses historical
-    volatility, never the quoted ``iv``.
-    """
+
+def _valuation_stages(params: RiskParams) -> list[dict[str, Column]]:
+    """The valuation as successive column stages; each stage reads the ones before."""
     c = F.col
-    staged = contracts.withColumns(
+    stages: list[dict[str, Column]] = [
         {
             "t": time_to_maturity(c("exp"), c("val_dt"), params),
             "mid": mid_price(c("bid"), c("ask")),
             "s_up10": c("s") * params.spot_up,
             "s_dn10": c("s") * params.spot_down,
             "vol_up25": c("hist_vol") * params.vol_up,
-        }
-    )
-    d1s = {
-        f"d1{tag}": pricing.d1(c(s), c("k"), c("t"), c("rf"), c(v)) for tag, (s, v) in _CASES.items()
-    }
-    staged = staged.withColumns(d1s)
-    d2s = {f"d2{tag}": pricing.d2(c(f"d1{tag}"), c("t"), c(v)) for tag, (_, v) in _CASES.items()}
-    staged = staged.withColumns(d2s)
-    tails = {
-        f"tail_{d}{tag}": normal_tail(c(f"{d}{tag}")) for tag in _CASES for d in ("d1", "d2")
-    }
-    staged = staged.withColumns(tails)
+        },
+        {f"d1{tag}": pricing.d1(c(s), c("k"), c("t"), c("rf"), c(v)) for tag, (s, v) in _CASES.items()},
+        {f"d2{tag}": pricing.d2(c(f"d1{tag}"), c("t"), c(v)) for tag, (_, v) in _CASES.items()},
+        {f"tail_{d}{tag}": normal_tail_expr(f"{d}{tag}") for tag in _CASES for d in ("d1", "d2")},
+    ]
     prices = {
         f"bs{tag}": pricing.price_from_tails(
             c("type"),
@@ -116,7 +104,7 @@ def value_contracts(
         )
         for tag, (s, _) in _CASES.items()
     }
-    valued = staged.withColumns(
+    stages.append(
         {
             **prices,
             "delta": pricing.delta_from_tail(c("type"), c("d1"), c("tail_d1")),
@@ -124,7 +112,7 @@ def value_contracts(
             "be": break_even(c("type"), c("k"), c("mid")),
         }
     )
-    return valued.withColumns(
+    stages.append(
         {
             "be_dist": break_even_distance(c("type"), c("be"), c("s")),
             "up10_ret": scenario_return(c("bs_up10"), c("mid")),
@@ -134,6 +122,31 @@ def value_contracts(
             "iv_gap": c("iv") - c("hist_vol"),
         }
     )
+    return stages
+
+
+def value_contracts(
+    contracts: DataFrame, params: RiskParams = DEFAULT_PARAMS
+) -> DataFrame:
+    """Add valuation and stress columns to contracts that carry market inputs.
+
+    Adds ``t, mid, bs, delta, itm_prob, be, be_dist, s_up10, s_dn10,
+    bs_up10, bs_dn10, vol_up25, bs_vol_up, up10_ret, dn10_ret, spr, prem,
+    iv_gap`` plus the staged helpers ``d1*``, ``d2*`` and ``tail_*``. Pricing
+    uses historical volatility, never the quoted ``iv``.
+
+    The column expressions name their inputs and do not depend on the
+    DataFrame, so they are built once per Spark application and parameter
+    set: building them issues thousands of calls to the JVM.
+    """
+    key = (contracts.sparkSession.sparkContext.applicationId, params)
+    stages = _STAGE_CACHE.get(key)
+    if stages is None:
+        stages = _STAGE_CACHE.setdefault(key, _valuation_stages(params))
+    out = contracts
+    for stage in stages:
+        out = out.withColumns(stage)
+    return out
 
 
 def phi_of_d(valued: DataFrame) -> DataFrame:

@@ -142,3 +142,11 @@ def test_dates(spark):
     vols = spark.createDataFrame([(" 12 ",), ("n/a",), ("-",), ("",), (None,), ("1,204",)], "v string")
     got = [r.v for r in vols.select(parse_volume_text(F.col("v")).alias("v")).collect()]
     assert got == [12.0, None, None, None, None, None]
+
+
+def test_sql_text_tail_equals_column_tail(spark):
+    from optrisk.functions.normal import normal_tail_expr
+
+    df = spark.createDataFrame([(x / 16.0,) for x in range(-700, 701)] + [(None,), (40.0,)], "x double")
+    rows = df.select(normal_tail(F.col("x")).alias("a"), normal_tail_expr("x").alias("b")).collect()
+    assert all(r.a == r.b for r in rows)
