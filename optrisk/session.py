@@ -1,8 +1,9 @@
 """Session settings and the shared work folder.
 
-``recommended_conf`` lists the settings the jobs are planned for: adaptive
+``RECOMMENDED_CONF`` lists the settings the jobs are planned for: adaptive
 execution (runtime broadcast of per-ticker tables, partition coalescing and
-skew splitting) and Arrow for the workbook reader.
+skew splitting), Arrow for the workbook reader, dynamic partition overwrite
+for the stream tables and a disk-backed state store for streaming state.
 """
 
 from __future__ import annotations
@@ -17,6 +18,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # The volume stream keeps every distinct raw row it has seen (no
+    # watermark); RocksDB keeps that state on local disk instead of the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
