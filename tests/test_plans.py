@@ -47,3 +47,31 @@ def test_daily_run_replaces_its_outputs(spark, data_root, scratch):
     second = sorted(map(tuple, daily_run.run_daily_risk(spark, out_dir=scratch, **args).collect()))
     assert first == second
     assert spark.read.parquet(f"{scratch}/scored").count() == len(first)
+
+
+def test_top_n_is_limited_per_ticker_before_the_shuffle(spark, data_root):
+    plan = _plan(jobs.riskiest_contracts(spark, f"{data_root}/sf0.001"))
+    assert "WindowGroupLimit" in plan
+
+
+def test_underlyings_are_independent(spark, data_root):
+    from pyspark.sql import functions as F
+
+    data_dir = f"{data_root}/sf0.001"
+    bars, grid = read_bars(spark, data_dir), read_grid(spark, data_dir)
+    whole = RiskPipeline(bars=bars, grid=grid).scored
+    one = whole.select("ticker").distinct().orderBy("ticker").first().ticker
+    alone = RiskPipeline(
+        bars=bars.where(F.col("ticker") == one),
+        grid=grid.where(F.col("file").contains(f"/{one}/")),
+    ).scored
+    assert sorted(map(tuple, whole.where(F.col("ticker") == one).collect())) == sorted(map(tuple, alone.collect()))
+
+
+def test_replicate_rows_multiplies_exactly(spark, data_root):
+    from optrisk.operators import reports
+
+    chain = jobs.chain_ingest(spark, f"{data_root}/sf0.001").select("name", "ticker", "type", "k")
+    rep = reports.replicate_rows(chain, 7)
+    assert rep.count() == 7 * chain.count()
+    assert rep.groupBy("name").agg({"dup": "max"}).where("`max(dup)` != 6").count() == 0
