@@ -7,9 +7,9 @@ headers carry over to later rows of the same file until replaced.
 
 The carry-over is a running "last value" per file in row order. To keep a
 very large sheet from landing in one task, rows are cut into chunks of
-``chunk_rows`` sheet rows: each chunk's entering state is derived from a
-small per-chunk summary and injected as a seed row, so the row-level window
-is partitioned by ``(file, chunk)`` and no partition exceeds one chunk.
+``chunk_rows`` sheet rows: the row-level window is partitioned by
+``(file, chunk)``, so no partition exceeds one chunk, and each chunk's
+entering state comes from a small per-chunk summary joined back after it.
 """
 
 from __future__ import annotations
@@ -132,54 +132,53 @@ def parse_chain_sections(grid: DataFrame, chunk_rows: int = SECTION_CHUNK_ROWS)
 
 
 def sections_with_layout(grid: DataFrame, chunk_rows: int = SECTION_CHUNK_ROWS) -> DataFrame:
-    """``parse_chain_sections`` plus ``layout``: the header's field positions."""
+    """``parse_chain_sections`` plus ``layout``: the header's field positions.
+
+    Rows are windowed per ``(file, chunk)``, which gives each row the latest
+    marker and header within its chunk. What a chunk inherits from the
+    chunks before it comes from a small side plan: the marker and header
+    rows (few per sheet), the list of chunks (from ``file`` and ``row_no``
+    alone) and a window over chunks per file. It is joined on
+    ``(file, chunk)`` after the row window, so both plans run side by side.
+    """
     first = _first_cell()
     marker = F.when(first == CALLS_MARKER, F.lit("call")).when(first == PUTS_MARKER, F.lit("put"))
     is_header = first == HEADER_FIRST_CELL
+    chunk = F.floor(F.col("row_no") / chunk_rows).alias("chunk")
     rows = grid.select(
         "file",
         "row_no",
         "cells",
         first.alias("name"),
-        F.floor(F.col("row_no") / chunk_rows).alias("chunk"),
+        chunk,
         marker.alias("type_ev"),
         F.when(is_header, _header_event(_clean_cells(F.col("cells")))).alias("hdr_ev"),
-        F.lit(False).alias("seed"),
     ).where(
         F.col("type_ev").isNotNull()
         | F.col("hdr_ev").isNotNull()
         | F.col("name").rlike(CONTRACT_NAME_PATTERN)
     )
 
-    # The last marker and header of each chunk, then the state each chunk
-    # inherits from the chunks before it in the same file.
-    summary = rows.groupBy("file", "chunk").agg(
-        F.max_by("type_ev", F.when(F.col("type_ev").isNotNull(), F.col("row_no"))).alias("c_type"),
-        F.max_by("hdr_ev", F.when(F.col("hdr_ev").isNotNull(), F.col("row_no"))).alias("c_hdr"),
-    )
-    before = (
-        Window.partitionBy("file")
-        .orderBy("chunk")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    seeds = (
-        summary.select(
-            "file",
-            "chunk",
-            F.last("c_type", ignorenulls=True).over(before).alias("type_ev"),
-            F.last("c_hdr", ignorenulls=True).over(before).alias("hdr_ev"),
+    # Inherited state per chunk: last marker and header of all earlier chunks.
+    events = (
+        rows.where(F.col("type_ev").isNotNull() | F.col("hdr_ev").isNotNull())
+        .groupBy("file", "chunk")
+        .agg(
+            F.max_by("type_ev", F.when(F.col("type_ev").isNotNull(), F.col("row_no"))).alias("c_type"),
+            F.max_by("hdr_ev", F.when(F.col("hdr_ev").isNotNull(), F.col("row_no"))).alias("c_hdr"),
         )
-        .where(F.col("type_ev").isNotNull() | F.col("hdr_ev").isNotNull())
+    )
+    chunks = grid.select("file", chunk).distinct()
+    before = Window.partitionBy("file").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    inherited = (
+        chunks.join(events, ["file", "chunk"], "left")
         .select(
             "file",
-            (F.col("chunk") * chunk_rows - 1).alias("row_no"),
-            F.lit(None).cast("array<string>").alias("cells"),
-            F.lit(None).cast("string").alias("name"),
             "chunk",
-            "type_ev",
-            "hdr_ev",
-            F.lit(True).alias("seed"),
+            F.last("c_type", ignorenulls=True).over(before).alias("in_type"),
+            F.last("c_hdr", ignorenulls=True).over(before).alias("in_hdr"),
         )
+        .where(F.col("in_type").isNotNull() | F.col("in_hdr").isNotNull())
     )
 
     running = (
@@ -187,23 +186,26 @@ def sections_with_layout(grid: DataFrame, chunk_rows: int = SECTION_CHUNK_ROWS)
         .orderBy("row_no")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    windowed = rows.select(
+        "file",
+        "row_no",
+        "chunk",
+        "cells",
+        "name",
+        F.last("type_ev", ignorenulls=True).over(running).alias("own_type"),
+        F.last("hdr_ev", ignorenulls=True).over(running).alias("own_hdr"),
+    ).where(F.col("name").rlike(CONTRACT_NAME_PATTERN))
     return (
-        rows.unionByName(seeds)
+        windowed.join(inherited, ["file", "chunk"], "left")
         .select(
             "file",
             "row_no",
             "cells",
             "name",
-            "seed",
-            F.last("type_ev", ignorenulls=True).over(running).alias("type"),
-            F.last("hdr_ev", ignorenulls=True).over(running).alias("header"),
-        )
-        .where(
-            ~F.col("seed")
-            & F.col("name").rlike(CONTRACT_NAME_PATTERN)
-            & F.col("type").isNotNull()
-            & F.col("header").isNotNull()
+            F.coalesce("own_type", "in_type").alias("type"),
+            F.coalesce("own_hdr", "in_hdr").alias("header"),
         )
+        .where(F.col("type").isNotNull() & F.col("header").isNotNull())
         .select(
             "file",
             "row_no",
