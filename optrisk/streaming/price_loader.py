@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from optrisk.operators import prices as price_ops
 from optrisk.sources.tables import BARS_COLUMNS
-from optrisk.streaming.upsert import read_partitioned, upsert_by_ticker
+from optrisk.streaming.upsert import read_partitioned, shuffle_partitions, upsert_by_ticker
 
 RAW_BARS_SCHEMA = T.StructType(
     [
@@ -42,6 +42,7 @@ def start_price_history_load(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start merging the loads found at ``source`` into the price table at ``table_dir``."""
     reader = spark.readStream.schema(RAW_BARS_SCHEMA)
@@ -61,7 +62,8 @@ def start_price_history_load(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with shuffle_partitions(spark, state_partitions):
+        return writer.start()
 
 
 def read_price_table(spark: SparkSession, table_dir: str) -> DataFrame:

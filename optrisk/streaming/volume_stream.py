@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from optrisk.config import DEFAULT_PARAMS, RiskParams
 from optrisk.operators import volume as vol_ops
-from optrisk.streaming.upsert import read_partitioned, upsert_by_ticker
+from optrisk.streaming.upsert import read_partitioned, shuffle_partitions, upsert_by_ticker
 
 RAW_VOLUME_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in vol_ops.RAW_VOLUME_COLUMNS[:-1]]
@@ -56,11 +56,15 @@ def start_volume_spike_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the stream from raw-row Parquet files at ``source`` into ``table_dir``.
 
     With ``available_now`` the query processes what has arrived and stops;
     otherwise it runs on ``processing_time`` triggers until stopped.
+    ``state_partitions`` sizes the de-duplication and total state when the
+    checkpoint is new (the session's shuffle partitions otherwise); a
+    running checkpoint keeps the count it was created with.
     """
     reader = spark.readStream.schema(RAW_VOLUME_SCHEMA)
     if max_files_per_trigger:
@@ -86,7 +90,8 @@ def start_volume_spike_stream(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with shuffle_partitions(spark, state_partitions):
+        return writer.start()
 
 
 def read_daily_spikes(spark: SparkSession, table_dir: str) -> DataFrame:
