@@ -20,11 +20,13 @@ from optrisk.functions.normal import phi_from_tail
 
 
 def d1(s: Column, k: Column, t: Column, r: Column, v: Column) -> Column:
+    """``(ln(s/k) + (r + v^2/2) t) / (v sqrt t)``; NULL for missing or non-positive inputs."""
     valid = (s > 0) & (k > 0) & (t > 0) & (v > 0) & r.isNotNull()
     return F.when(valid, (F.log(s / k) + (r + v * v / 2) * t) / (v * F.sqrt(t)))
 
 
 def d2(d1_col: Column, t: Column, v: Column) -> Column:
+    """``d1 - v sqrt t``."""
     return d1_col - v * F.sqrt(t)
 
 

@@ -255,6 +255,7 @@ def normalize_iv(sections: DataFrame, params: RiskParams = DEFAULT_PARAMS) -> Da
 
 
 def ticker_of(name: Column) -> Column:
+    """The underlying: the symbol's leading capital letters."""
     return F.regexp_extract(name, TICKER_PATTERN, 1)
 
 
@@ -286,6 +287,7 @@ def canonical_chain_columns(headers: DataFrame) -> DataFrame:
 
 
 def last_trade_of() -> Column:
+    """Last-trade date from whichever last-trade header the row's sheet uses."""
     return F.coalesce(*[parse_last_trade(clean_cell(cell_under(h))) for h in LAST_TRADE_HEADERS])
 
 

@@ -78,6 +78,7 @@ def log_returns(prices: DataFrame, price_col: str = "close") -> DataFrame:
 
 
 def annualise(c: Column, params: RiskParams = DEFAULT_PARAMS) -> Column:
+    """Scale a daily volatility to a yearly one with the trading-day count."""
     return c * math.sqrt(params.trading_days)
 
 

@@ -32,10 +32,12 @@ RISKIEST_COLUMNS = [
 
 
 def contracts_by_type(chain: DataFrame) -> DataFrame:
+    """Contracts per underlying and type."""
     return chain.groupBy("ticker", "type").agg(F.count(F.lit(1)).alias("n"))
 
 
 def chain_summary_by_type(chain: DataFrame) -> DataFrame:
+    """Mean strike, bid, ask, IV and open interest per underlying and type; NULLs skipped."""
     return chain.groupBy("ticker", "type").agg(
         F.avg("k").alias("avg_strike"),
         F.avg("bid").alias("avg_bid"),
@@ -47,10 +49,12 @@ def chain_summary_by_type(chain: DataFrame) -> DataFrame:
 
 
 def risk_counts(scored: DataFrame) -> DataFrame:
+    """Scored contracts per underlying, type and label."""
     return scored.groupBy("ticker", "type", "risk").agg(F.count(F.lit(1)).alias("n"))
 
 
 def risk_averages_by_type(scored: DataFrame) -> DataFrame:
+    """Unrounded mean risk measures per underlying and type."""
     return scored.groupBy("ticker", "type").agg(
         F.avg("score").alias("avg_score"),
         F.avg("spr").alias("avg_spread"),
@@ -72,12 +76,14 @@ def risk_summary(scored: DataFrame) -> DataFrame:
 
 
 def risk_label_distribution(scored: DataFrame) -> DataFrame:
+    """Label counts keyed as ``'<type> - <risk>'``."""
     return risk_counts(scored).select(
         "ticker", F.concat_ws(" - ", "type", "risk").alias("label"), "n"
     )
 
 
 def riskiest_order() -> list[Column]:
+    """Score descending, spread descending with NULLs last, then name."""
     return [F.col("score").desc(), F.col("spr").desc_nulls_last(), F.col("name").asc()]
 
 
@@ -92,14 +98,17 @@ def riskiest_contracts(scored: DataFrame, n: int = DEFAULT_PARAMS.top_contracts)
 
 
 def market_vs_model(scored: DataFrame) -> DataFrame:
+    """Calls only: strike, market mid and model value."""
     return scored.where(F.col("type") == "call").select("name", "ticker", "exp", "k", "mid", "bs")
 
 
 def iv_by_strike(scored: DataFrame) -> DataFrame:
+    """Implied volatility by type and strike next to historical volatility."""
     return scored.select("name", "ticker", "type", "exp", "k", "iv", "hist_vol")
 
 
 def break_even_vs_itm(scored: DataFrame) -> DataFrame:
+    """Break-even distance and ITM probability of every contract."""
     return scored.select("name", "ticker", "type", "be_dist", "itm_prob")
 
 

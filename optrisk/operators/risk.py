@@ -55,6 +55,7 @@ def flag_high_iv(iv: Column, hist_vol: Column, params: RiskParams = DEFAULT_PARA
 
 
 def risk_flags(valued: DataFrame, params: RiskParams = DEFAULT_PARAMS) -> DataFrame:
+    """Add the seven 0/1 flags ``f_spread`` ... ``f_iv``."""
     c = F.col
     return valued.withColumns(
         {
@@ -70,6 +71,7 @@ def risk_flags(valued: DataFrame, params: RiskParams = DEFAULT_PARAMS) -> DataFr
 
 
 def risk_score(flagged: DataFrame) -> DataFrame:
+    """Add ``score``, the sum of the seven flags."""
     total: Column = F.lit(0)
     for f in FLAG_COLUMNS:
         total = total + F.col(f)
@@ -77,6 +79,7 @@ def risk_score(flagged: DataFrame) -> DataFrame:
 
 
 def risk_label(score: Column, params: RiskParams = DEFAULT_PARAMS) -> Column:
+    """``avoid`` from 5 flags, ``caution`` from 3, else ``review``."""
     return (
         F.when(score >= params.avoid_score, F.lit("avoid"))
         .when(score >= params.caution_score, F.lit("caution"))

@@ -36,10 +36,12 @@ def time_to_maturity(exp: Column, val_dt: Column, params: RiskParams = DEFAULT_P
 
 
 def mid_price(bid: Column, ask: Column) -> Column:
+    """``(bid + ask) / 2``."""
     return (bid + ask) / 2
 
 
 def break_even(typ: Column, k: Column, mid: Column) -> Column:
+    """Call ``k + mid``; put ``k - mid``."""
     return F.when(typ == "call", k + mid).when(typ == "put", k - mid)
 
 
@@ -51,14 +53,17 @@ def break_even_distance(typ: Column, be: Column, s: Column) -> Column:
 
 
 def relative_spread(bid: Column, ask: Column, mid: Column) -> Column:
+    """``(ask - bid) / mid`` when mid is positive."""
     return F.when(mid > 0, (ask - bid) / mid)
 
 
 def model_premium(mid: Column, bs: Column) -> Column:
+    """``(mid - bs) / bs`` when the model value is positive."""
     return F.when(bs > 0, (mid - bs) / bs)
 
 
 def scenario_return(shocked: Column, mid: Column) -> Column:
+    """``(shocked - mid) / mid`` when mid is positive."""
     return F.when(mid > 0, (shocked - mid) / mid)
 
 

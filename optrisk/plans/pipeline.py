@@ -161,6 +161,7 @@ class RiskPipeline:
 
 
 def scored_with_volume(scored: DataFrame, latest: DataFrame) -> DataFrame:
+    """Scored contracts with their underlying's latest volume reading."""
     return vol_ops.attach_latest_volume(scored, latest).select(*WITH_VOLUME_COLUMNS)
 
 

@@ -23,16 +23,20 @@ VOLUME_COLUMNS = [
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One raw table of ``data_dir`` by name."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily bars, only the columns the jobs use."""
     return read_table(spark, data_dir, "daily_bars").select(*BARS_COLUMNS)
 
 
 def read_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chain sheet cells."""
     return read_table(spark, data_dir, "chain_cells").select(*GRID_COLUMNS)
 
 
 def read_raw_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exchange volume rows as text."""
     return read_table(spark, data_dir, "option_volume").select(*VOLUME_COLUMNS)

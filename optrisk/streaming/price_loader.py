@@ -67,6 +67,7 @@ def start_price_history_load(
 
 
 def read_price_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The merged price table, or an empty one before the first load."""
     table = read_partitioned(spark, table_dir, PRICE_SCHEMA)
     if table is None:
         return spark.createDataFrame([], PRICE_SCHEMA)
