@@ -20,7 +20,7 @@ from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -144,22 +144,26 @@ def scan_workbook_table(
 ) -> DataFrame:
     """Each workbook's first sheet as a table named by its first row.
 
-    Header cells are cleaned (U+00A0 deleted, outer white space stripped).
+    The header is the first row with a filled cell; its cells are cleaned
+    (U+00A0 deleted, outer white space stripped) and the rows after it
+    form the table.
     The result has ``file``, ``row_no`` and one text column per header
     name: ``columns`` if given, else every name found in any first row (a
     small list gathered by one aggregation). A sheet lacking a column gives
     NULL there.
     """
     grid = scan_workbook_grid(spark, folder)
-    first = F.row_number().over(Window.partitionBy("file").orderBy("row_no")) == 1
-    ranked = grid.withColumn("is_header", first)
+    # The header is each sheet's first row with any cell filled.
+    filled = F.exists("cells", lambda x: x.isNotNull())
+    header_rows = grid.where(filled).groupBy("file").agg(F.min("row_no").alias("header_row"))
+    ranked = grid.join(header_rows, "file").withColumn("is_header", F.col("row_no") == F.col("header_row"))
     headers = ranked.where("is_header").select(
         "file", F.transform("cells", clean_cell).alias("header")
     )
     if columns is None:
         names = headers.select(F.explode("header").alias("h")).where(F.col("h").isNotNull()).distinct()
         columns = sorted(r.h for r in names.collect())
-    body = ranked.where(~F.col("is_header")).join(headers, "file")
+    body = ranked.where(F.col("row_no") > F.col("header_row")).join(headers, "file")
     picked = []
     for name in columns:
         pos = F.array_position(F.col("header"), name)

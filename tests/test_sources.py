@@ -73,3 +73,21 @@ def test_first_sheet_reader_keeps_positions():
         [None, None, None],
         [None, "x", "TRUE"],
     ]
+
+
+def test_workbook_scans_read_a_folder(spark, scratch):
+    import os
+
+    from optrisk.sources.workbooks import scan_workbook_grid, scan_workbook_table
+
+    os.makedirs(f"{scratch}/books/a", exist_ok=True)
+    for name in ("a/one.xlsx", "two.xlsx"):
+        with open(f"{scratch}/books/{name}", "wb") as f:
+            f.write(_tiny_workbook())
+    grid = scan_workbook_grid(spark, f"{scratch}/books").orderBy("file", "row_no").collect()
+    assert [(r.file, r.row_no) for r in grid] == [("a/one.xlsx", i) for i in range(4)] + [("two.xlsx", i) for i in range(4)]
+    table = scan_workbook_table(spark, f"{scratch}/books")
+    assert table.columns == ["file", "row_no", "Calls"]
+    rows = sorted((r.file, r.row_no, r.Calls) for r in table.collect())
+    assert rows == [("a/one.xlsx", 1, "Contract Name"), ("a/one.xlsx", 2, None), ("a/one.xlsx", 3, None),
+                    ("two.xlsx", 1, "Contract Name"), ("two.xlsx", 2, None), ("two.xlsx", 3, None)]
