@@ -73,3 +73,12 @@ def test_labels(spark):
     df = spark.createDataFrame([(s,) for s in range(8)], "score int")
     got = [r.risk for r in df.select(Rk.risk_label(F.col("score")).alias("risk")).orderBy("score").collect()]
     assert got == ["review", "review", "review", "caution", "caution", "avoid", "avoid", "avoid"]
+
+
+def test_received_at_is_a_session_timestamp(spark, scratch):
+    ntz = "trade_date string, options_class string, underlying string, product_type string, exchange string, volume string, received_at timestamp_ntz"
+    raw = spark.createDataFrame([("1/5/2026", "TKA", "TKA", "S", "CBOE", "10", T0)], ntz)
+    raw.write.parquet(f"{scratch}/ov")
+    typed = V.clean_volume(spark.read.parquet(f"{scratch}/ov"))
+    assert dict(typed.dtypes)["received_at"] == "timestamp"
+    assert typed.first().received_at == T0
