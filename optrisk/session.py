@@ -2,8 +2,9 @@
 
 ``RECOMMENDED_CONF`` lists the settings the jobs are planned for: adaptive
 execution (runtime broadcast of per-ticker tables, partition coalescing and
-skew splitting), Arrow for the workbook reader, dynamic partition overwrite
-for the stream tables and a disk-backed state store for streaming state.
+skew splitting), Arrow for the workbook reader and a disk-backed state
+store for streaming state. Writers that rely on an overwrite mode set it
+themselves.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # The volume stream keeps every distinct raw row it has seen (no
     # watermark); RocksDB keeps that state on local disk instead of the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -75,3 +75,14 @@ def test_replicate_rows_multiplies_exactly(spark, data_root):
     rep = reports.replicate_rows(chain, 7)
     assert rep.count() == 7 * chain.count()
     assert rep.groupBy("name").agg({"dup": "max"}).where("`max(dup)` != 6").count() == 0
+
+
+def test_command_line_runs_a_job(spark, data_root, scratch):
+    from optrisk.__main__ import job_names, main
+
+    assert "contract_scoring" in job_names() and "daily_risk_run" in job_names()
+    main(["job", "risk_counts", f"{data_root}/sf0.001", f"{scratch}/counts"])
+    written = spark.read.parquet(f"{scratch}/counts")
+    assert sorted(map(tuple, written.collect())) == sorted(
+        map(tuple, jobs.risk_counts(spark, f"{data_root}/sf0.001").collect())
+    )

@@ -91,3 +91,17 @@ def test_workbook_scans_read_a_folder(spark, scratch):
     rows = sorted((r.file, r.row_no, r.Calls) for r in table.collect())
     assert rows == [("a/one.xlsx", 1, "Contract Name"), ("a/one.xlsx", 2, None), ("a/one.xlsx", 3, None),
                     ("two.xlsx", 1, "Contract Name"), ("two.xlsx", 2, None), ("two.xlsx", 3, None)]
+
+
+def test_export_replaces_folders_of_dropped_tickers(spark, data_root, scratch):
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        scored = jobs.contract_scoring(spark, f"{data_root}/sf0.001")
+        target = f"{scratch}/export"
+        sinks.write_scores_csv(scored, target)
+        keep = scored.select("ticker").distinct().orderBy("ticker").first().ticker
+        sinks.write_scores_csv(scored.where(scored.ticker == keep), target)
+        back = sinks.read_scores_csv(spark, target, SCORED_SCHEMA)
+        assert {r.ticker for r in back.select("ticker").distinct().collect()} == {keep}
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
