@@ -124,7 +124,7 @@ def grid_blocks(vectors: DataFrame, vec_id: str, embedding: str, label: str, axe
             row = {
                 "label": key[0], "size": key[1], "block": f"{part:08d}-{n:08d}",
                 "low": boxes.min(0).tolist(), "high": boxes.max(0).tolist(), "ids": ids.tobytes(), "units": units.tobytes(),
-            }  # fmt: off
+            }
             return pa.RecordBatch.from_pylist([row], pa.schema(arrow))
 
         arrow = None
@@ -132,7 +132,7 @@ def grid_blocks(vectors: DataFrame, vec_id: str, embedding: str, label: str, axe
             arrow = arrow or [
                 ("label", batch.schema.field("label").type), ("size", pa.int32()), ("block", pa.string()),
                 ("low", pa.list_(pa.float64())), ("high", pa.list_(pa.float64())), ("ids", pa.binary()), ("units", pa.binary()),
-            ]  # fmt: off
+            ]
             for i, lab, size, unit in zip(*(batch.column(c).to_pylist() for c in ("vec_id", "label", "size", "unit")), strict=True):
                 if held and (key != (lab, size) or len(held) == rows):
                     yield block()
