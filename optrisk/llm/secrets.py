@@ -86,6 +86,11 @@ def in_order(spans: Column) -> Column:
     return F.transform(F.array_sort(keyed), lambda s: s["span"])
 
 
+def pattern_spans(text: Column) -> Column:
+    """The matches of all patterns, in order."""
+    return in_order(F.concat(*(matches(text, p) for p in PATTERNS)))
+
+
 def joined(spans: Column) -> Column:
     """The spans as ``kind:start:end``, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -176,11 +181,16 @@ def masked(text: Column, spans: Column) -> Column:
 
 def mask_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", owner: str = "source") -> DataFrame:
     """``docs`` with every secret that ``scan_secrets`` finds masked in ``text``. Rows and other columns stay as they are."""
-    found = scan_secrets(docs, doc_id, text, doc_id, owner).where(F.size("found") > 0)
+    # Only texts with candidates of their own need to know what the corpus says; the others are not shuffled.
+    uncertain = F.coalesce(F.exists(matches(F.col(text), CANDIDATE), _looks_random), F.lit(False))
+    plain = docs.where(~uncertain).withColumn(text, masked(F.col(text), pattern_spans(F.col(text))))
+    found = scan_secrets(docs, doc_id, text, doc_id, owner).where(F.exists("found", lambda s: s["kind"] == CANDIDATE.kind))
     found = written(found.groupBy("doc_id", "text_hash").agg(F.max("found").alias("found")), "secrets-to-mask")
+    docs = docs.where(uncertain)
     same = docs[doc_id].eqNullSafe(found["doc_id"]) & (F.xxhash64(docs[text]) == found["text_hash"])
-    changed = F.when(found["found"].isNotNull(), masked(docs[text], found["found"])).otherwise(docs[text])
-    return docs.join(found, same, "left").select(*(changed.alias(c) if c == text else docs[c] for c in docs.columns))
+    changed = masked(docs[text], F.coalesce(found["found"], pattern_spans(docs[text])))
+    known = docs.join(found, same, "left").select(*(changed.alias(c) if c == text else docs[c] for c in docs.columns))
+    return plain.union(known)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
