@@ -45,7 +45,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the mix takes at least once, with their ``size``, ``source_size``, ``target`` and ``taken`` words."""
     mix = mixing.mix_sources(docs).where("taken > 0").drop("source").dropDuplicates(["doc_id"])
-    return docs.join(written(mix, "taken"), "doc_id")
+    # The mix names most documents, so it grows with them and is merged, never broadcast.
+    return docs.join(written(mix, "taken").hint("merge"), "doc_id")
 
 
 STAGES = [
