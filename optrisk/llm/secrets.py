@@ -105,6 +105,10 @@ def _hashed(span: Column) -> Column:
     return F.struct(span["start"], span["end"], span["kind"], F.sha2(span["value"], 256).alias("value_hash"))
 
 
+def _places(spans: Column) -> Column:
+    return F.transform(spans, lambda s: F.struct(s["start"], s["end"]))
+
+
 def count_ownership(held: DataFrame) -> DataFrame:
     """``value_hash, owners, repositories``: how many distinct ones hold each value.
 
@@ -188,7 +192,7 @@ def mask_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ow
     found = written(found.groupBy("doc_id", "text_hash").agg(F.max("found").alias("found")), "secrets-to-mask")
     docs = docs.where(uncertain)
     same = docs[doc_id].eqNullSafe(found["doc_id"]) & (F.xxhash64(docs[text]) == found["text_hash"])
-    changed = masked(docs[text], F.coalesce(found["found"], pattern_spans(docs[text])))
+    changed = masked(docs[text], F.coalesce(*(_places(x) for x in (found["found"], pattern_spans(docs[text])))))
     known = docs.join(found, same, "left").select(*(changed.alias(c) if c == text else docs[c] for c in docs.columns))
     return plain.union(known)
 
