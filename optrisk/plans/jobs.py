@@ -8,6 +8,8 @@ shared work folder (see ``optrisk.session.shared_work_dir``).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -257,9 +259,20 @@ def iv_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- scoring and reports ------------------------------------------------
 
 
+def _run_folder(spark: SparkSession, name: str) -> str:
+    """A folder for this run alone, so that earlier results stay readable."""
+    return f"{shared_work_dir(spark)}/optrisk-runs/{name}-{uuid.uuid4().hex}"
+
+
+def _write_scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    target = _run_folder(spark, "scored")
+    _market(spark, data_dir).scored.write.parquet(target)
+    return spark.read.schema(SCORED_SCHEMA).parquet(target)
+
+
 def contract_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every contract valued, stressed and scored on the seven risk flags."""
-    return _market(spark, data_dir).scored
+    """Writes every contract valued, stressed and scored on the seven risk flags; returns the written table."""
+    return _write_scored(spark, data_dir)
 
 
 def risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,9 +348,8 @@ def break_even_vs_itm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scores_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports the scored contracts as header CSV per underlying; returns rows written per ticker."""
-    scored = _market(spark, data_dir).scored
-    target = f"{shared_work_dir(spark)}/optrisk-exports/scores_csv"
-    sinks.write_scores_csv(scored, target)
+    target = _run_folder(spark, "scores-csv")
+    sinks.write_scores_csv(_write_scored(spark, data_dir), target)
     return sinks.count_exported(spark, target, SCORED_SCHEMA)
 
 
@@ -412,7 +424,7 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_risk_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The end-to-end run; writes its tables under the work folder and returns contracts with volume."""
-    out_dir = f"{shared_work_dir(spark)}/optrisk-runs/daily"
+    out_dir = _run_folder(spark, "daily")
     return daily_run.run_daily_risk(
         spark,
         bars=read_bars(spark, data_dir),

@@ -3,8 +3,8 @@
 Loads arrive as Parquet files of raw bars. The stream keeps, per ticker and
 day, the winning version in its aggregation state: the latest
 ``loaded_at``, ties broken as in ``clean_prices``. Each micro-batch emits
-the days whose winner changed; they replace the stored rows by
-``(ticker, dt)`` in the touched tickers' partitions. An older or repeated
+the days whose winner changed, which the table stores as the newest version
+of their ``(ticker, dt)``. An older or repeated
 row never beats the stored winner, and a restart resumes from the
 checkpoint without applying a load twice, so the final table equals
 ``clean_prices`` over all loads however they were grouped or interrupted.
@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from optrisk.operators import prices as price_ops
 from optrisk.sources.tables import BARS_COLUMNS
-from optrisk.streaming.upsert import read_partitioned, shuffle_partitions, upsert_by_ticker
+from optrisk.streaming.upsert import read_newest, shuffle_partitions, write_batch
 
 RAW_BARS_SCHEMA = T.StructType(
     [
@@ -51,7 +51,7 @@ def start_price_history_load(
     winners = price_ops.clean_prices(reader.parquet(source).select(*BARS_COLUMNS))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_ticker(batch, table_dir, key=["ticker", "dt"], base_schema=PRICE_SCHEMA)
+        write_batch(batch, table_dir, batch_id)
 
     writer = (
         winners.writeStream.outputMode("update")
@@ -68,7 +68,4 @@ def start_price_history_load(
 
 def read_price_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The merged price table, or an empty one before the first load."""
-    table = read_partitioned(spark, table_dir, PRICE_SCHEMA)
-    if table is None:
-        return spark.createDataFrame([], PRICE_SCHEMA)
-    return table.select(*price_ops.PRICE_COLUMNS)
+    return read_newest(spark, table_dir, PRICE_SCHEMA, ["ticker", "dt"])

@@ -5,9 +5,9 @@ Re-sent rows, equal in all seven columns, are dropped by the stream's
 de-duplication state, which has no watermark: a row arriving weeks late is
 still recognised and still counted. Daily totals are a stateful
 aggregation per ``(ticker, dt)`` in update mode, so each micro-batch emits
-the new totals of the days it touched, late days included. Each batch then
-recomputes moving averages and flags over the touched tickers' whole
-series and rewrites only their partitions of the daily table.
+the new totals of the days it touched, late days included, which the table
+stores as the newest version of their day. Moving averages and flags follow
+from the totals when the table is read, so a late row revises all days after it.
 
 State and progress live under the checkpoint location, so a stopped job
 resumes where it left off without losing or double-counting rows.
@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from optrisk.config import DEFAULT_PARAMS, RiskParams
 from optrisk.operators import volume as vol_ops
-from optrisk.streaming.upsert import read_partitioned, shuffle_partitions, upsert_by_ticker
+from optrisk.streaming.upsert import read_newest, shuffle_partitions, write_batch
 
 RAW_VOLUME_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in vol_ops.RAW_VOLUME_COLUMNS[:-1]]
@@ -35,10 +35,6 @@ DAILY_TOTAL_SCHEMA = T.StructType(
         T.StructField("tot_vol", T.DoubleType()),
     ]
 )
-DAILY_SPIKE_SCHEMA = T.StructType(
-    DAILY_TOTAL_SCHEMA.fields
-    + [T.StructField("ma20", T.DoubleType()), T.StructField("weird_vol", T.IntegerType())]
-)
 
 
 def daily_totals_stream(raw_rows: DataFrame) -> DataFrame:
@@ -52,7 +48,6 @@ def start_volume_spike_stream(
     source: str,
     table_dir: str,
     checkpoint_dir: str,
-    params: RiskParams = DEFAULT_PARAMS,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
@@ -72,14 +67,7 @@ def start_volume_spike_stream(
     totals = daily_totals_stream(reader.parquet(source))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_ticker(
-            batch,
-            table_dir,
-            key=["ticker", "dt"],
-            base_schema=DAILY_TOTAL_SCHEMA,
-            finish=lambda daily: vol_ops.volume_spikes(daily, params),
-            stored_schema=DAILY_SPIKE_SCHEMA,
-        )
+        write_batch(batch, table_dir, batch_id)
 
     writer = (
         totals.writeStream.outputMode("update")
@@ -94,9 +82,7 @@ def start_volume_spike_stream(
         return writer.start()
 
 
-def read_daily_spikes(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The daily table written by the stream, with its columns in order."""
-    table = read_partitioned(spark, table_dir, DAILY_SPIKE_SCHEMA)
-    if table is None:
-        return spark.createDataFrame([], DAILY_SPIKE_SCHEMA)
-    return table.select(*vol_ops.DAILY_SPIKE_COLUMNS)
+def read_daily_spikes(spark: SparkSession, table_dir: str, params: RiskParams = DEFAULT_PARAMS) -> DataFrame:
+    """Daily totals of the stream's table with moving averages and spike flags."""
+    totals = read_newest(spark, table_dir, DAILY_TOTAL_SCHEMA, ["ticker", "dt"])
+    return vol_ops.volume_spikes(totals, params).select(*vol_ops.DAILY_SPIKE_COLUMNS)

@@ -3,11 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
+
+import pytest
 
 from optrisk.operators import prices as P
 from optrisk.operators import volume as V
 from optrisk.streaming.price_loader import read_price_table, start_price_history_load
-from optrisk.streaming.volume_stream import RAW_VOLUME_SCHEMA, read_daily_spikes, start_volume_spike_stream
+from optrisk.streaming.upsert import compact, read_newest, write_batch
+from optrisk.streaming.volume_stream import (
+    DAILY_TOTAL_SCHEMA,
+    RAW_VOLUME_SCHEMA,
+    read_daily_spikes,
+    start_volume_spike_stream,
+)
 
 T0 = dt.datetime(2026, 2, 1, 20, 0)
 
@@ -60,3 +69,28 @@ def test_price_loads_merge_to_clean_prices(spark, scratch):
     got = _rows(read_price_table(spark, table))
     assert got == _rows(P.clean_prices(everything))
     assert [r for r in got if r[1] == d0 + dt.timedelta(days=2)][0][5] == 99.0
+
+
+def test_a_stop_during_a_write_loses_no_rows(spark, scratch):
+    """The state a stopped write leaves: the batch's folder is gone or half written, and the batch runs again."""
+    key = ["ticker", "dt"]
+    days = [("TKA", dt.date(2026, 3, d), float(d)) for d in (2, 3, 4)]
+    table = f"{scratch}/stopped"
+    write_batch(spark.createDataFrame(days, DAILY_TOTAL_SCHEMA), table, 0)
+    again = spark.createDataFrame([("TKA", dt.date(2026, 3, 4), 9.0), ("TKA", dt.date(2026, 3, 5), 5.0)], DAILY_TOTAL_SCHEMA)
+    for stopped in (again.limit(0), again.limit(1), again, again):
+        write_batch(stopped, table, 1)
+        got = {r.dt.day: r.tot_vol for r in read_newest(spark, table, DAILY_TOTAL_SCHEMA, key).collect()}
+        assert set(got) >= {2, 3, 4}
+    assert got == {2: 2.0, 3: 3.0, 4: 9.0, 5: 5.0}
+    compact(spark, table, f"{table}-new", DAILY_TOTAL_SCHEMA, key)
+    assert _rows(read_newest(spark, f"{table}-new", DAILY_TOTAL_SCHEMA, key)) == _rows(
+        read_newest(spark, table, DAILY_TOTAL_SCHEMA, key)
+    )
+
+
+def test_a_damaged_table_stops_the_reader(spark, scratch):
+    (Path(scratch) / "damaged").mkdir()
+    (Path(scratch) / "damaged" / "part-0.parquet").write_text("not a table")  # made up for the test
+    with pytest.raises(Exception, match="(?i)parquet|file"):
+        read_newest(spark, f"{scratch}/damaged", DAILY_TOTAL_SCHEMA, ["ticker", "dt"]).collect()
