@@ -240,7 +240,7 @@ def infer_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> Da
         return pd.DataFrame({"host": [rows["host"][0]], "wrapper": [wrapper], "article": [article]})
 
     forms = pages.select(host_of(F.col(url)).alias("host"), F.coalesce(html, F.lit("")).alias("html"))
-    forms = forms.mapInArrow(form, "host string, form string, sizes array<long>")
+    forms = written(forms.mapInArrow(form, "host string, form string, sizes array<long>"), "page-forms")
     total = F.posexplode("sizes").alias("slot", "size")
     empty = forms.where(F.size("sizes") == 0).select("host", "form", F.array().cast("array<long>").alias("sizes")).distinct()
     summed = forms.select("host", "form", total).groupBy("host", "form", "slot").agg(F.sum("size").alias("size"))
