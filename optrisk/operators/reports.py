@@ -221,6 +221,15 @@ def linear_fit(prices: DataFrame) -> DataFrame:
     )
 
 
+def linear_fit_values(prices: DataFrame) -> DataFrame:
+    """Every close beside its value on the ticker's fitted line; NULL where the line has no slope."""
+    first_dt = F.min("dt").over(Window.partitionBy("ticker"))
+    x = F.datediff("dt", "first_dt")
+    points = prices.withColumn("first_dt", first_dt).where(F.col("close").isNotNull())
+    pred = F.col("slope") * x + F.col("intercept")
+    return points.join(linear_fit(prices), "ticker").select("ticker", "dt", "close", pred.alias("pred"))
+
+
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per named table with its row count, zero counts included."""
     parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table"), "n") for name, df in tables.items()]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from optrisk.config import DEFAULT_PARAMS
 from optrisk.operators import chain as chain_ops
 from optrisk.operators import prices as price_ops
-from optrisk.operators import reports
+from optrisk.operators import quality, reports
 from optrisk.operators import valuation as val_ops
 from optrisk.operators import volume as vol_ops
 from optrisk.plans import daily_run
@@ -433,3 +433,29 @@ def daily_risk_run(spark: SparkSession, data_dir: str) -> DataFrame:
         out_dir=out_dir,
     )
 
+
+
+# ---- deliveries ---------------------------------------------------------
+
+
+def chain_parse_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per chain file, what was read, kept, lost and not parsed."""
+    pipe = _pipe(spark, data_dir, grid=True)
+    return quality.chain_parse_report(pipe.grid, pipe.sections)
+
+
+def volume_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per underlying and trading day, which venues reported option volume."""
+    pipe = _pipe(spark, data_dir, bars=True, volume=True)
+    return quality.volume_coverage(pipe.exchange_volume, pipe.prices)
+
+
+def stale_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contracts last traded more than five trading days before the valuation date."""
+    pipe = _market(spark, data_dir)
+    return quality.stale_quotes(pipe.scored, pipe.chain, pipe.prices)
+
+
+def linear_fit_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart data: each close beside its value on the fitted line."""
+    return reports.linear_fit_values(_pipe(spark, data_dir, bars=True).prices)

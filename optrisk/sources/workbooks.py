@@ -8,11 +8,14 @@ be split, so each file is parsed whole by one task.
 The grid scan keeps the sheet's positional layout: one row per sheet row
 (``row_no`` from the sheet itself, 0-based, empty rows included), cells as
 text left to right, blank cells NULL, every row as wide as the sheet. The
+cells present decide the size, not the one the sheet declares. Date cells
+become ISO text in either of the two date systems. The
 table scan names columns after each sheet's first row.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import re
 import zipfile
@@ -65,45 +68,70 @@ def _first_sheet_path(z: zipfile.ZipFile) -> str:
     raise ValueError("workbook has no first sheet")
 
 
+#: Number formats 14 to 22 and 45 to 47 are dates and times in every workbook.
+_DATE_FORMATS = {*range(14, 23), *range(45, 48)}
+
+
+def _date_styles(z: zipfile.ZipFile) -> set[int]:
+    """The cell styles that show a number as a date or time."""
+    if "xl/styles.xml" not in z.namelist():
+        return set()
+    styles = ET.fromstring(z.read("xl/styles.xml"))
+    formats = set(_DATE_FORMATS)
+    for f in styles.iterfind("m:numFmts/m:numFmt", _NS):
+        shown = re.sub(r'"[^"]*"|\[[^\]]*\]|\\.', "", f.get("formatCode", ""))
+        if re.search("[dmyhs]", shown, re.I):
+            formats.add(int(f.get("numFmtId")))
+    cells = styles.findall("m:cellXfs/m:xf", _NS)
+    return {i for i, xf in enumerate(cells) if int(xf.get("numFmtId", 0)) in formats}
+
+
+def date_text(number: str, from_1904: bool) -> str:
+    """A date cell's day number as ISO text, with the time if it has one."""
+    days = float(number)
+    if from_1904:
+        start = dt.datetime(1904, 1, 1)
+    else:  # the system that counts from 1900 has a 29 February 1900
+        start = dt.datetime(1899, 12, 30 if days >= 60 else 31)
+    moment = start + dt.timedelta(seconds=round(days * 86400))
+    return moment.date().isoformat() if days == int(days) else moment.isoformat(" ")
+
+
 def read_first_sheet(content: bytes) -> list[list[str | None]]:
-    """Rows of the first sheet as text cells, padded to the sheet's width."""
+    """Rows of the first sheet as text cells, padded to the widest row."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         shared: list[str] = []
         if "xl/sharedStrings.xml" in z.namelist():
             sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
             shared = [_text(si) for si in sst.findall("m:si", _NS)]
+        dates = _date_styles(z)
+        settings = ET.fromstring(z.read("xl/workbook.xml")).find("m:workbookPr", _NS)
+        from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
         sheet = ET.fromstring(z.read(_first_sheet_path(z)))
-    rows: dict[int, dict[int, str | None]] = {}
-    width = height = 0
-    dim = sheet.find("m:dimension", _NS)
-    if dim is not None and ":" in (dim.get("ref") or ""):
-        last = _REF.match(dim.get("ref").split(":")[1])
-        if last:
-            width, height = _col_index(last.group(1)) + 1, int(last.group(2))
+    rows: list[list[str | None]] = []
     for row in sheet.iterfind("m:sheetData/m:row", _NS):
-        r = int(row.get("r")) - 1
-        cells = rows.setdefault(r, {})
-        for pos, c in enumerate(row.findall("m:c", _NS)):
+        number = int(row.get("r") or len(rows) + 1)
+        rows += [[] for _ in range(number - len(rows))]
+        cells = rows[number - 1]
+        for c in row.findall("m:c", _NS):
             ref = _REF.match(c.get("r") or "")
-            j = _col_index(ref.group(1)) if ref else pos
-            kind = c.get("t")
-            v = c.find("m:v", _NS)
+            column = _col_index(ref.group(1)) if ref else len(cells)
+            cells += [None] * (column + 1 - len(cells))
+            kind, v = c.get("t"), c.find("m:v", _NS)
             if kind == "inlineStr":
-                value = _text(c.find("m:is", _NS))
-            elif v is None:
-                value = None
+                cells[column] = _text(c.find("m:is", _NS))
+            elif v is None or v.text is None:
+                continue
             elif kind == "s":
-                value = shared[int(v.text)]
+                cells[column] = shared[int(v.text)]
             elif kind == "b":
-                value = "TRUE" if v.text == "1" else "FALSE"
+                cells[column] = "TRUE" if v.text == "1" else "FALSE"
+            elif kind in (None, "n") and int(c.get("s", 0)) in dates:
+                cells[column] = date_text(v.text, from_1904)
             else:
-                value = v.text
-            cells[j] = value
-            width = max(width, j + 1)
-        height = max(height, r + 1)
-    return [
-        [rows.get(r, {}).get(j) for j in range(width)] for r in range(height)
-    ]
+                cells[column] = v.text
+    width = max(map(len, rows), default=0)
+    return [cells + [None] * (width - len(cells)) for cells in rows]
 
 
 def _relative(path: str, root: str) -> str:
@@ -111,61 +139,85 @@ def _relative(path: str, root: str) -> str:
     return path[cut + len(root):].lstrip("/") if cut >= 0 else path
 
 
-def scan_workbook_grid(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file, row_no, cells)`` for the first sheet of every workbook under ``folder``.
+def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``path, content`` of every workbook under ``folder``."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true")
+    return files.load(folder).select("path", "content")
 
-    ``file`` is the workbook's path relative to ``folder``.
-    """
+
+def parse_workbook_grids(files: DataFrame, folder: str) -> DataFrame:
+    """``file, row_no, cells`` of the first sheets of ``files``; ``file`` is the path below ``folder``."""
     root = folder.rstrip("/").split(":", 1)[-1]
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.xlsx")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select("path", "content")
-    )
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = {"file": [], "row_no": [], "cells": []}
             for path, content in zip(batch["path"], batch["content"]):
-                name = _relative(path, root)
-                for i, cells in enumerate(read_first_sheet(bytes(content))):
-                    out["file"].append(name)
-                    out["row_no"].append(i)
-                    out["cells"].append(cells)
-            yield pd.DataFrame(out)
+                rows = read_first_sheet(bytes(content))
+                yield pd.DataFrame({"file": _relative(path, root), "row_no": range(len(rows)), "cells": rows})
 
-    return files.mapInPandas(parse, GRID_SCHEMA)
+    return files.select("path", "content").mapInPandas(parse, GRID_SCHEMA)
 
 
-def scan_workbook_table(
-    spark: SparkSession, folder: str, columns: list[str] | None = None
-) -> DataFrame:
+def scan_workbook_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file, row_no, cells)`` for the first sheet of every workbook under ``folder``.
+
+    ``file`` is the workbook's path relative to ``folder``.
+    """
+    return parse_workbook_grids(workbook_files(spark, folder), folder)
+
+
+def scan_workbook_table(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
     """Each workbook's first sheet as a table named by its first row.
 
     The header is the first row with a filled cell; its cells are cleaned
     (U+00A0 deleted, outer white space stripped) and the rows after it
-    form the table.
-    The result has ``file``, ``row_no`` and one text column per header
-    name: ``columns`` if given, else every name found in any first row (a
-    small list gathered by one aggregation). A sheet lacking a column gives
-    NULL there.
+    form the table: ``file``, ``row_no`` and one text column for each of
+    ``columns``, NULL where a sheet lacks it. The header travels with each row, so
+    every workbook is parsed once; without ``columns`` a pass before that gathers all header names.
     """
-    grid = scan_workbook_grid(spark, folder)
-    # The header is each sheet's first row with any cell filled.
-    filled = F.exists("cells", lambda x: x.isNotNull())
-    header_rows = grid.where(filled).groupBy("file").agg(F.min("row_no").alias("header_row"))
-    ranked = grid.join(header_rows, "file").withColumn("is_header", F.col("row_no") == F.col("header_row"))
-    headers = ranked.where("is_header").select(
-        "file", F.transform("cells", clean_cell).alias("header")
-    )
+    root = folder.rstrip("/").split(":", 1)[-1]
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                rows = read_first_sheet(bytes(content))
+                top = next((i for i, cells in enumerate(rows) if any(c is not None for c in cells)), len(rows))
+                body = rows[top + 1 :]
+                yield pd.DataFrame(
+                    {
+                        "file": _relative(path, root),
+                        "row_no": range(top + 1, len(rows)),
+                        "header": rows[top : top + 1] * len(body),
+                        "cells": body,
+                    }
+                )
+
+    schema = T.StructType([*GRID_SCHEMA.fields[:2], T.StructField("header", GRID_SCHEMA["cells"].dataType), GRID_SCHEMA["cells"]])
+    table = workbook_files(spark, folder).mapInPandas(parse, schema)
+    table = table.withColumn("header", F.transform("header", clean_cell))
     if columns is None:
-        names = headers.select(F.explode("header").alias("h")).where(F.col("h").isNotNull()).distinct()
-        columns = sorted(r.h for r in names.collect())
-    body = ranked.where(F.col("row_no") > F.col("header_row")).join(headers, "file")
-    picked = []
-    for name in columns:
-        pos = F.array_position(F.col("header"), name)
-        picked.append(F.when(pos > 0, F.get(F.col("cells"), (pos - 1).cast("int"))).alias(name))
-    return body.select("file", "row_no", *picked)
+        names = table.select(F.explode("header").alias("name")).dropna().distinct()
+        columns = sorted(r.name for r in names.collect())
+    place = {name: F.array_position("header", name) for name in columns}
+    cells = [F.when(at > 0, F.get("cells", (at - 1).cast("int"))).alias(name) for name, at in place.items()]
+    return table.select("file", "row_no", *cells)
+
+
+#: Headers of price workbooks and the raw bars' columns.
+PRICE_WORKBOOK_COLUMNS = {
+    "Ticker": ("ticker", "string"),
+    "Date": ("bar_date", "date"),
+    "Open": ("open", "double"),
+    "High": ("high", "double"),
+    "Low": ("low", "double"),
+    "Close": ("close", "double"),
+    "Adj Close": ("adj_close", "double"),
+    "Volume": ("volume", "double"),
+    "Loaded At": ("loaded_at", "timestamp"),
+}
+
+
+def read_price_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw daily bars from the price workbooks under ``folder``; what cannot be read as its type is NULL."""
+    table = scan_workbook_table(spark, folder, list(PRICE_WORKBOOK_COLUMNS))
+    return table.select(*(F.col(h).try_cast(kind).alias(c) for h, (c, kind) in PRICE_WORKBOOK_COLUMNS.items()))
