@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from optrisk.operators import quality, reports
-from optrisk.plans import jobs
+from optrisk.plans import jobs, quality_jobs
 from optrisk.sources.workbooks import date_text
 
 D = [dt.date(2026, 3, d) for d in range(1, 13)]
@@ -43,7 +43,7 @@ def test_days_since_the_last_trade(spark):
 
 def test_parse_report_counts_every_row(spark, data_root):
     folder = f"{data_root}/sf0.001"
-    report = jobs.chain_parse_report(spark, folder).collect()
+    report = quality_jobs.chain_parse_report(spark, folder).collect()
     grid = spark.read.parquet(f"{folder}/chain_cells.parquet")
     assert {r.file: r.rows_read for r in report} == {r.file: r["count"] for r in grid.groupBy("file").count().collect()}
     assert sum(r.contract_rows for r in report) == jobs.parse_chain_sections(spark, folder).count()
