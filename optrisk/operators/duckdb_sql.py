@@ -480,3 +480,59 @@ ROW_COUNTS_SQL = _with(*_RETURN_BASE, *_CHAIN_BASE, *_VOLUME_BASE) + """SELECT '
 UNION ALL SELECT 'returns', count(*) FROM rets
 UNION ALL SELECT 'contracts', count(*) FROM chain
 UNION ALL SELECT 'daily_volume', count(*) FROM daily"""
+
+
+# ---- studies -----------------------------------------------------------------
+
+ARBITRAGE_SCAN_SQL = _scored("""SELECT name, rule, ticker, ask, gap FROM (
+    SELECT a.name, 'floor' AS rule, a.ticker, a.ask,
+        CASE a.type WHEN 'call' THEN 1 WHEN 'put' THEN -1 END * (a.s - a.k * exp(-a.rf * a.t)) - a.ask AS gap
+    FROM scored a WHERE a.t > 0
+    UNION ALL
+    SELECT a.name, 'parity', any_value(a.ticker), any_value(a.ask),
+        any_value(CASE a.type WHEN 'call' THEN 1 WHEN 'put' THEN -1 END * (a.s - a.k * exp(-a.rf * a.t)) - a.ask) + max(b.bid)
+    FROM scored a JOIN scored b ON a.ticker = b.ticker AND a.exp = b.exp AND a.k = b.k AND a.type <> b.type
+    WHERE a.t > 0 AND b.bid > 0 GROUP BY a.name
+    UNION ALL
+    SELECT a.name, 'vertical', any_value(a.ticker), any_value(a.ask), max(b.bid) - any_value(a.ask)
+    FROM scored a JOIN scored b ON a.ticker = b.ticker AND a.exp = b.exp AND a.type = b.type
+        AND CASE a.type WHEN 'call' THEN b.k > a.k ELSE b.k < a.k END
+    WHERE b.bid > 0 GROUP BY a.name
+) WHERE ask > 0 AND gap > 0""")
+OPEN_INTEREST_STRESS_SQL = _with(*_SCORED_BASE, f"""shocked AS (
+    SELECT ticker, type, oi, bs, k, t, rf, s_mult, v_mult, s * s_mult AS s2, hist_vol * v_mult AS v2
+    FROM scored, (SELECT unnest([0.9, 1.0, 1.1])::DOUBLE AS s_mult), (SELECT unnest([1.0, 1.25])::DOUBLE AS v_mult)
+    WHERE oi IS NOT NULL AND bs IS NOT NULL
+),
+shocked_d AS (SELECT *, {_d1('s2', 'v2')} AS e1, {_d1('s2', 'v2')} - v2 * sqrt(t) AS e2 FROM shocked)""") + f"""SELECT ticker, s_mult, v_mult,
+    count(*) AS n, sum(oi * bs) AS base_value, sum(oi * {_price('s2', 'e1', 'e2')}) AS value
+FROM shocked_d GROUP BY ticker, s_mult, v_mult"""
+MARKET_INPUTS_HISTORY_SQL = """WITH known AS (
+    SELECT a.as_of, b.* FROM (SELECT DISTINCT ticker, CAST(loaded_at AS DATE) AS as_of FROM daily_bars) a
+    JOIN daily_bars b ON a.ticker = b.ticker AND CAST(b.loaded_at AS DATE) <= a.as_of
+    WHERE b.bar_date IS NOT NULL
+),
+kept AS (
+    SELECT ticker, as_of, bar_date, close FROM known
+    QUALIFY row_number() OVER (PARTITION BY ticker, as_of, bar_date ORDER BY loaded_at DESC, close DESC NULLS LAST) = 1
+),
+moves AS (SELECT *, lag(close) OVER (PARTITION BY ticker, as_of ORDER BY bar_date) AS prev FROM kept)
+SELECT ticker, as_of, max(bar_date) AS val_dt, last(close ORDER BY bar_date) AS spot,
+    stddev_samp(CASE WHEN close > 0 AND prev > 0 THEN ln(close / prev) END) * sqrt(252) AS hist_vol
+FROM moves GROUP BY ticker, as_of"""
+PRICE_DELIVERY_CHECK_SQL = _with(*_PRICE_BASE) + """SELECT p.ticker, max(p.dt) AS last_dt,
+    (SELECT count(DISTINCT dt) FROM prices d WHERE d.dt > max(p.dt)) AS days_behind,
+    (SELECT count(DISTINCT dt) FROM prices d WHERE d.dt BETWEEN min(p.dt) AND max(p.dt)) - count(*) AS n_missing,
+    count(*) FILTER (p.close IS NULL OR p.close <= 0) AS n_no_close,
+    count(*) FILTER (EXISTS (
+        SELECT 1 FROM daily_bars b WHERE b.ticker = p.ticker AND b.bar_date = p.dt AND b.close IS DISTINCT FROM p.close
+    )) AS n_corrected
+FROM prices p GROUP BY p.ticker"""
+SPIKE_RETURN_STUDY_SQL = _with(*_RETURN_BASE, *_VOLUME_BASE, """placed AS (
+    SELECT ticker, dt, abs(ret) AS move, row_number() OVER (PARTITION BY ticker ORDER BY dt) AS place FROM rets
+),
+hits AS (SELECT p.ticker, p.place FROM placed p JOIN spikes s ON p.ticker = s.ticker AND p.dt = s.dt WHERE s.weird_vol = 1)""") + """SELECT h.ticker, CAST(r.rel_day AS INTEGER) AS rel_day, count(p.move) AS n, avg(p.move) AS avg_abs_ret, any_value(a.all_abs_ret) AS all_abs_ret
+FROM hits h CROSS JOIN (SELECT unnest(range(-5, 6)) AS rel_day) r
+LEFT JOIN placed p ON p.ticker = h.ticker AND p.place = h.place + r.rel_day
+JOIN (SELECT ticker, avg(move) AS all_abs_ret FROM placed GROUP BY ticker) a ON a.ticker = h.ticker
+GROUP BY h.ticker, r.rel_day"""

@@ -9,7 +9,10 @@ sort.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -162,3 +165,53 @@ def market_inputs(prices: DataFrame, params: RiskParams = DEFAULT_PARAMS) -> Dat
             annualise(F.col("day_vol"), params).alias("hist_vol"),
         )
     )
+
+
+def _inputs_by_load_date(trading_days: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """The function that replays one ticker's loads in order; it works out the inputs after each."""
+
+    def replay(loads: pd.DataFrame) -> pd.DataFrame:
+        loads = loads.sort_values("as_of")
+        dated = loads["dt"].notna().to_numpy()
+        days, at = np.unique(loads["dt"][dated].to_numpy(), return_inverse=True)
+        bar_close = loads["close"][dated].to_numpy(dtype=float)
+        load_dates, ends = np.unique(loads["as_of"].to_numpy(), return_index=True)
+        ends = np.append(np.concatenate([[0], np.cumsum(dated)])[ends[1:]], len(at))  # dated bars known by each date
+        present = np.zeros(len(days), dtype=bool)
+        close = np.full(len(days), np.nan)
+        rows, start = [], 0
+        for as_of, end in zip(load_dates, ends):
+            present[at[start:end]] = True
+            close[at[start:end]] = bar_close[start:end]
+            start = end
+            if end == 0:
+                continue
+            places = np.flatnonzero(present)
+            known = close[places]
+            priced = known > 0  # False for a missing close
+            has_return = priced[1:] & priced[:-1]
+            returns = np.log(known[1:][has_return] / known[:-1][has_return])
+            vol = returns.std(ddof=1) * math.sqrt(trading_days) if len(returns) > 1 else np.nan
+            rows.append((loads["ticker"].iloc[0], as_of, days[places[-1]], known[-1], vol))
+        return pd.DataFrame(rows, columns=["ticker", "as_of", "val_dt", "spot", "hist_vol"])
+
+    return replay
+
+
+def market_inputs_history(bars: DataFrame, params: RiskParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per ticker and load date: the spot and volatility that the bars loaded until then give.
+
+    A late bar or a correction counts from its load date on. Load dates
+    before a ticker's first dated bar have no row. Repeated deliveries are
+    folded into one row per ticker, day and load date before the shuffle, so
+    a ticker's group is bounded by its trading days and their corrections.
+    """
+    loads = (
+        bars.groupBy("ticker", F.col("bar_date").alias("dt"), F.to_date("loaded_at").alias("as_of"))
+        .agg(F.max(F.struct("loaded_at", "close")).alias("kept"))
+        .select("ticker", "dt", "as_of", F.col("kept.close").alias("close"))
+    )
+    return loads.groupBy("ticker").applyInPandas(
+        _inputs_by_load_date(params.trading_days),
+        "ticker string, as_of date, val_dt date, spot double, hist_vol double",
+    )

@@ -104,3 +104,48 @@ def stale_quotes(scored: DataFrame, chain: DataFrame, prices: DataFrame, stale_d
         .where(F.col("days_since") > stale_days)
         .select("name", "ticker", "type", "last_trade", "val_dt", "days_since", "mid", "score", "risk")
     )
+
+
+def price_delivery_check(bars: DataFrame) -> DataFrame:
+    """Per ticker, how late, incomplete, unusable and corrected its daily bars are.
+
+    A trading day is one on which any ticker has a bar. A day counts as corrected if its loads disagree
+    on the close; a missing close differs from every number.
+    """
+    filled = F.count("close")
+    corrected = (F.min("close") != F.max("close")) | ((filled > 0) & (filled < F.count(F.lit(1))))
+    days = (
+        bars.where(F.col("bar_date").isNotNull())
+        .groupBy("ticker", F.col("bar_date").alias("dt"))
+        .agg(
+            F.max(F.struct("loaded_at", "close")).alias("kept"),  # the load that the cleaned prices keep
+            F.coalesce(corrected, F.lit(False)).alias("corrected"),
+        )
+    )
+    per_ticker = days.groupBy("ticker").agg(
+        F.min("dt").alias("first_dt"),
+        F.max("dt").alias("last_dt"),
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.coalesce("kept.close", F.lit(0.0)) <= 0, 1)).alias("n_no_close"),
+        F.count_if("corrected").alias("n_corrected"),
+    )
+    calendar = bars.where(F.col("bar_date").isNotNull()).select(F.col("bar_date").alias("day")).distinct()
+    ranks = calendar.select(  # one row per trading day of the market
+        "day",
+        F.row_number().over(Window.orderBy("day")).alias("rank"),
+        F.row_number().over(Window.orderBy(F.desc("day"))).alias("rank_from_end"),
+    )
+    first = ranks.select(F.col("day").alias("first_dt"), F.col("rank").alias("first_rank"))
+    last = ranks.select(F.col("day").alias("last_dt"), F.col("rank").alias("last_rank"), "rank_from_end")
+    return (
+        per_ticker.join(first, "first_dt")
+        .join(last, "last_dt")
+        .select(
+            "ticker",
+            "last_dt",
+            (F.col("rank_from_end") - 1).cast("long").alias("days_behind"),
+            (F.col("last_rank") - F.col("first_rank") + 1 - F.col("n")).alias("n_missing"),
+            "n_no_close",
+            "n_corrected",
+        )
+    )

@@ -105,3 +105,25 @@ def volume_series(spikes: DataFrame) -> DataFrame:
 def attach_latest_volume(scored: DataFrame, latest: DataFrame) -> DataFrame:
     """Give each contract its underlying's latest reading; contracts are never dropped."""
     return scored.join(latest, "ticker", "left")
+
+
+def spike_return_study(spikes: DataFrame, returns: DataFrame, reach: int = 5) -> DataFrame:
+    """Per ticker and place from ``-reach`` to ``reach``: the mean absolute return around volume spikes.
+
+    Place 0 is the return row of the spike's day and the others count return rows from it. ``all_abs_ret``
+    is the ticker's mean over all days. Tickers whose spikes all lack a return have no rows.
+    """
+    spike_days = spikes.where("weird_vol = 1").select("ticker", "dt", F.lit(True).alias("spike"))
+    moves = returns.select("ticker", "dt", F.abs("ret").alias("move")).join(spike_days, ["ticker", "dt"], "left")
+    by_ticker = Window.partitionBy("ticker").orderBy("dt")
+    places = range(-reach, reach + 1)
+    around = [F.when(F.col("spike"), F.lead("move", p).over(by_ticker)).alias(f"move_{i}") for i, p in enumerate(places)]
+    stats = [
+        F.struct(F.lit(p).alias("rel_day"), F.count(f"move_{i}").alias("n"), F.avg(f"move_{i}").alias("avg_abs_ret"))
+        for i, p in enumerate(places)
+    ]
+    per_ticker = moves.select("ticker", "move", "spike", *around).groupBy("ticker")
+    study = per_ticker.agg(F.count("spike").alias("spikes"), F.avg("move").alias("all_abs_ret"), F.array(*stats).alias("stats"))
+    return study.where("spikes > 0").select("ticker", "all_abs_ret", F.inline("stats")).select(
+        "ticker", "rel_day", "n", "avg_abs_ret", "all_abs_ret"
+    )
