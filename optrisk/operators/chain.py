@@ -5,11 +5,8 @@ A chain sheet arrives as rows of text cells (``file``, ``row_no``,
 marker, maybe its own header, put rows and perhaps a footer. Markers and
 headers carry over to later rows of the same file until replaced.
 
-The carry-over is a running "last value" per file in row order. To keep a
-very large sheet from landing in one task, rows are cut into chunks of
-``chunk_rows`` sheet rows: the row-level window is partitioned by
-``(file, chunk)``, so no partition exceeds one chunk, and each chunk's
-entering state comes from a small per-chunk summary joined back after it.
+The carry-over is a running "last value" per file in row order. Files without
+a bound on their rows can be cut into chunks (see ``sections_with_layout``).
 """
 
 from __future__ import annotations
@@ -20,8 +17,6 @@ from pyspark.sql import functions as F
 from optrisk.config import DEFAULT_PARAMS, RiskParams
 from optrisk.functions.text import clean_cell, parse_decimal, parse_last_trade, parse_number_cell
 
-SECTION_CHUNK_ROWS = 1 << 16
-
 # A contract row's first cell: capital letters, then six expiry digits.
 CONTRACT_NAME_PATTERN = r"^[A-Z]+[0-9]{6}"
 TICKER_PATTERN = r"^([A-Z]+)"
@@ -119,7 +114,7 @@ def _header_event(clean_header: Column) -> Column:
     return F.struct(clean_header.alias("names"), layout.alias("layout"))
 
 
-def parse_chain_sections(grid: DataFrame, chunk_rows: int = SECTION_CHUNK_ROWS) -> DataFrame:
+def parse_chain_sections(grid: DataFrame, chunk_rows: int | None = None) -> DataFrame:
     """Contract rows tagged ``call`` or ``put``, each with the header that applies to it.
 
     A row counts as a contract when its clean first cell starts with capital
@@ -131,26 +126,24 @@ def parse_chain_sections(grid: DataFrame, chunk_rows: int = SECTION_CHUNK_ROWS)
     )
 
 
-def sections_with_layout(grid: DataFrame, chunk_rows: int = SECTION_CHUNK_ROWS) -> DataFrame:
+def sections_with_layout(grid: DataFrame, chunk_rows: int | None = None) -> DataFrame:
     """``parse_chain_sections`` plus ``layout``: the header's field positions.
 
-    Rows are windowed per ``(file, chunk)``, which gives each row the latest
-    marker and header within its chunk. What a chunk inherits from the
-    chunks before it comes from a small side plan: the marker and header
-    rows (few per sheet), the list of chunks (from ``file`` and ``row_no``
-    alone) and a window over chunks per file. It is joined on
-    ``(file, chunk)`` after the row window, so both plans run side by side.
+    One window per file gives each row the latest marker and header before it, in one scan and one shuffle. A
+    workbook sheet holds at most 1,048,576 rows, and sorting and the running window spill. For files
+    without such a bound, ``chunk_rows`` splits each into chunks of that many row numbers that are worked
+    on apart; the result is the same, for two more passes over the table.
     """
     first = _first_cell()
     marker = F.when(first == CALLS_MARKER, F.lit("call")).when(first == PUTS_MARKER, F.lit("put"))
     is_header = first == HEADER_FIRST_CELL
-    chunk = F.floor(F.col("row_no") / chunk_rows).alias("chunk")
+    chunk = F.lit(0) if chunk_rows is None else F.floor(F.col("row_no") / chunk_rows)
     rows = grid.select(
         "file",
         "row_no",
         "cells",
         first.alias("name"),
-        chunk,
+        chunk.alias("chunk"),
         marker.alias("type_ev"),
         F.when(is_header, _header_event(_clean_cells(F.col("cells")))).alias("hdr_ev"),
     ).where(
@@ -158,8 +151,38 @@ def sections_with_layout(grid: DataFrame, chunk_rows: int = SECTION_CHUNK_ROWS)
         | F.col("hdr_ev").isNotNull()
         | F.col("name").rlike(CONTRACT_NAME_PATTERN)
     )
+    running = (
+        Window.partitionBy("file", "chunk")
+        .orderBy("row_no")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    tagged = rows.select(
+        "file",
+        "row_no",
+        "chunk",
+        "cells",
+        "name",
+        F.last("type_ev", ignorenulls=True).over(running).alias("type"),
+        F.last("hdr_ev", ignorenulls=True).over(running).alias("header"),
+    ).where(F.col("name").rlike(CONTRACT_NAME_PATTERN))
+    if chunk_rows is not None:
+        inherited = _inherited_state(rows, grid.select("file", chunk.alias("chunk")).distinct())
+        tagged = tagged.join(inherited, ["file", "chunk"], "left").withColumns(
+            {"type": F.coalesce("type", "in_type"), "header": F.coalesce("header", "in_hdr")}
+        )
+    return tagged.where(F.col("type").isNotNull() & F.col("header").isNotNull()).select(
+        "file",
+        "row_no",
+        "type",
+        "name",
+        F.col("header.names").alias("header"),
+        "cells",
+        F.col("header.layout").alias("layout"),
+    )
 
-    # Inherited state per chunk: last marker and header of all earlier chunks.
+
+def _inherited_state(rows: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Per chunk of a file, the last marker and header of all chunks before it."""
     events = (
         rows.where(F.col("type_ev").isNotNull() | F.col("hdr_ev").isNotNull())
         .groupBy("file", "chunk")
@@ -168,9 +191,8 @@ def sections_with_layout(grid: DataFrame, chunk_rows: int = SECTION_CHUNK_ROWS)
             F.max_by("hdr_ev", F.when(F.col("hdr_ev").isNotNull(), F.col("row_no"))).alias("c_hdr"),
         )
     )
-    chunks = grid.select("file", chunk).distinct()
     before = Window.partitionBy("file").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    inherited = (
+    return (
         chunks.join(events, ["file", "chunk"], "left")
         .select(
             "file",
@@ -181,42 +203,6 @@ def sections_with_layout(grid: DataFrame, chunk_rows: int = SECTION_CHUNK_ROWS)
         .where(F.col("in_type").isNotNull() | F.col("in_hdr").isNotNull())
     )
 
-    running = (
-        Window.partitionBy("file", "chunk")
-        .orderBy("row_no")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    windowed = rows.select(
-        "file",
-        "row_no",
-        "chunk",
-        "cells",
-        "name",
-        F.last("type_ev", ignorenulls=True).over(running).alias("own_type"),
-        F.last("hdr_ev", ignorenulls=True).over(running).alias("own_hdr"),
-    ).where(F.col("name").rlike(CONTRACT_NAME_PATTERN))
-    return (
-        windowed.join(inherited, ["file", "chunk"], "left")
-        .select(
-            "file",
-            "row_no",
-            "cells",
-            "name",
-            F.coalesce("own_type", "in_type").alias("type"),
-            F.coalesce("own_hdr", "in_hdr").alias("header"),
-        )
-        .where(F.col("type").isNotNull() & F.col("header").isNotNull())
-        .select(
-            "file",
-            "row_no",
-            "type",
-            "name",
-            F.col("header.names").alias("header"),
-            "cells",
-            F.col("header.layout").alias("layout"),
-        )
-    )
-
 
 def cell_under(header_name: str) -> Column:
     """The cell of a contract row under ``header_name``; NULL if the header lacks it."""
