@@ -2,26 +2,35 @@
 
 ``daily-run`` runs the whole market from the raw tables in ``DATA`` and
 writes the scored contracts, daily volume, CSV export and the contracts
-with their latest volume reading under ``OUT``. ``job`` runs one job of
-``optrisk.plans.jobs`` and writes its result as Parquet to ``OUT``.
+with their latest volume reading under ``OUT``. ``job`` runs one job, study
+or delivery report and writes its result as Parquet to ``OUT``.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+from collections.abc import Callable
 
-from optrisk.plans import daily_run, jobs
+from pyspark.sql import DataFrame, SparkSession
+
+from optrisk.plans import daily_run, jobs, quality_jobs, study_jobs
 from optrisk.session import build_session
 from optrisk.sources.tables import read_bars, read_grid, read_raw_volume
 
 
+def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every job that takes ``(spark, data_dir)``, by name."""
+    return {
+        name: fn
+        for module in (jobs, quality_jobs, study_jobs)
+        for name, fn in inspect.getmembers(module, inspect.isfunction)
+        if fn.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def job_names() -> list[str]:
-    return sorted(
-        name
-        for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-        if fn.__module__ == jobs.__name__ and not name.startswith("_")
-    )
+    return sorted(all_jobs())
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -48,7 +57,7 @@ def main(argv: list[str] | None = None) -> None:
         )
         result.write.mode("overwrite").parquet(f"{args.out}/contracts_with_volume")
     else:
-        getattr(jobs, args.name)(spark, args.data).write.mode("overwrite").parquet(args.out)
+        all_jobs()[args.name](spark, args.data).write.mode("overwrite").parquet(args.out)
 
 
 if __name__ == "__main__":
