@@ -4,8 +4,8 @@ Every document of a source is taken equally often on average: a whole number of
 times, plus once more with a probability. The cube method moves these
 probabilities within the null space of two constraints, the source's words
 and its documents, until they are 0 or 1. Buckets of a source run in parallel and leave
-two open documents each at most; these meet again in larger buckets, until one
-small landing problem per source remains, which is solved for the best total.
+a few open documents of all sizes each; these meet again, until a source's fit one bucket.
+Its small landing problem is then solved for the best total.
 """
 
 from __future__ import annotations
@@ -24,11 +24,11 @@ from optrisk.llm.tables import read_table, written
 WEIGHTS = (5, 2, 1)
 MAX_REPEAT = 3
 BUCKET_ROWS = 1024
-#: Documents of all sizes that each source keeps back for the landing.
+#: Documents of all sizes that each bucket keeps back for the landing.
 LANDING = 12
 WORD = r"[^\x20\x09-\x0D]+"
 
-_COLUMNS = "doc_id, source, size long, source_size long, target double, n_docs long, whole int, chance double"
+_COLUMNS = "row long, doc_id, source, size long, text_hash long, source_size long, target double, n_docs long, whole int, chance double"
 
 
 def source_targets(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeat: float = MAX_REPEAT) -> DataFrame:
@@ -84,19 +84,19 @@ def land(sizes: list[int], chances: list[float]) -> list[float]:
     return picks[np.lexsort([docs, words])[0]].tolist()
 
 
-def balance(seed: int, last: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """A flight over one bucket, largest documents first; the last one ends with the landing."""
+def balance(seed: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """A flight over one bucket, largest documents first; it ends with the landing if the source has no other bucket."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["size", "doc_id"], ascending=[False, True], ignore_index=True)
+        rows = rows.sort_values(["size", "doc_id", "text_hash"], ascending=[False, True, True], ignore_index=True)
         sizes, chances = rows["size"].tolist(), rows["chance"].tolist()
-        kept = set(np.linspace(0, len(sizes) - 1, LANDING).astype(int).tolist()) if last else set()
+        kept = set(np.linspace(0, len(sizes) - 1, LANDING).astype(int).tolist())
         flown = [i for i in range(len(sizes)) if i not in kept]
         rng = random.Random(f"{seed} {len(sizes)} {sum(sizes)}")
         moved = fly([sizes[i] for i in flown], [chances[i] for i in flown], rng)
         for i, p in zip(flown, moved, strict=True):
             chances[i] = p
-        if last:
+        if rows["n_docs"][0] <= BUCKET_ROWS:
             left = [i for i, p in enumerate(chances) if 0 < p < 1]
             for i, p in zip(left, land([sizes[i] for i in left], [chances[i] for i in left]), strict=True):
                 chances[i] = p
@@ -113,17 +113,21 @@ def mix_sources(
     weights: tuple[float, ...] = WEIGHTS,
     max_repeat: int = MAX_REPEAT,
     seed: int = 42,
+    row: str | None = None,
 ) -> DataFrame:
     """How many words of each document the mix takes.
 
     One row per input row: ``doc_id, source, size`` (words of the whole text, 0
     if null), ``source_size``, ``target`` (of the source) and ``taken``, 0 to
     ``max_repeat`` times ``size``. The same input and seed give the same mix,
-    however the rows are partitioned. Rows with a null source are a source of their own;
-    other columns are not read.
+    however the rows are partitioned. Rows with a null source are a source of their own.
+    ``row`` names a column of whole numbers that tells the rows apart where ``doc_id`` does not; it comes
+    back as ``row``. Other columns are not read.
     """
     size = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
-    sized = written(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), size.alias("size")), "sizes")
+    key = F.col(row).cast("long") if row else F.lit(0).cast("long")
+    columns = [key.alias("row"), F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), size.alias("size")]
+    sized = written(docs.select(*columns, F.xxhash64(text).alias("text_hash")), "sizes")
     targets = written(source_targets(sized, weights, max_repeat), "targets")
     times = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     open_rows = (
@@ -136,17 +140,16 @@ def mix_sources(
     most = targets.agg(F.max("n_docs")).first()[0] or 0
     settled = None
     while True:
-        last = most <= BUCKET_ROWS
         buckets = F.ceil(F.col("n_docs") / BUCKET_ROWS)
-        bucket = F.pmod(F.xxhash64("doc_id", "size"), buckets).alias("bucket")
-        moved = written(open_rows.groupBy("source", bucket).applyInPandas(balance(seed, last), schema), "mix")
+        bucket = F.pmod(F.xxhash64("doc_id", "text_hash"), buckets).alias("bucket")
+        moved = written(open_rows.groupBy("source", bucket).applyInPandas(balance(seed), schema), "mix")
         done = moved.where("chance = 0 or chance = 1")
         settled = done if settled is None else settled.union(done)
-        if last:
+        if most <= BUCKET_ROWS:
             taken = ((F.col("whole") + F.col("chance")) * F.col("size")).cast("long")
-            return settled.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"))
-        open_rows = moved.where("chance > 0 and chance < 1").withColumn("n_docs", 2 * buckets)
-        most = 2 * -(-most // BUCKET_ROWS)
+            return settled.select(*["row"] * bool(row), "doc_id", "source", "size", "source_size", "target", taken.alias("taken"))
+        open_rows = moved.where("chance > 0 and chance < 1").withColumn("n_docs", (LANDING + 2) * buckets)
+        most = (LANDING + 2) * -(-most // BUCKET_ROWS)
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

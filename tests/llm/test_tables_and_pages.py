@@ -100,3 +100,13 @@ def test_mix_meets_its_targets(spark):
     again = mixing.mix_sources(df.repartition(7)).collect()
     assert sorted(map(tuple, again), key=str) == sorted(map(tuple, mixed), key=str)
     assert mixing.mix_sources(df.limit(0)).count() == 0
+
+
+def test_small_sources_meet_their_targets_beside_a_large_one(spark):
+    rng = np.random.default_rng(10)
+    sources = ["large"] * 2500 + [f"s{i}" for i in range(12) for _ in range(100)]
+    rows = [(i, "w " * int(n), s) for i, (n, s) in enumerate(zip(rng.integers(1, 400, len(sources)), sources, strict=True))]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for source in set(sources):
+        mine = [r for r in mixed if r.source == source]
+        assert abs(sum(r.taken for r in mine) - mine[0].target) <= 0.002 * mine[0].source_size
