@@ -44,9 +44,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the mix takes at least once, with their ``size``, ``source_size``, ``target`` and ``taken`` words."""
-    mix = mixing.mix_sources(docs).where("taken > 0").drop("source").dropDuplicates(["doc_id"])
+    # Ids may be null or shared, so each row has a number; it is written, since another run could number them differently.
+    docs = written(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+    mix = mixing.mix_sources(docs, row="row").where("taken > 0").drop("doc_id", "source")
     # The mix names most documents, so it grows with them and is merged, never broadcast.
-    return docs.join(written(mix, "taken").hint("merge"), "doc_id")
+    return docs.join(written(mix, "taken").hint("merge"), "row").drop("row")
 
 
 STAGES = [

@@ -7,6 +7,7 @@ import hashlib
 
 import numpy as np
 
+import corpus_pipeline
 from optrisk.llm import embeddings, html_text, mixing, warc
 
 
@@ -110,3 +111,13 @@ def test_small_sources_meet_their_targets_beside_a_large_one(spark):
     for source in set(sources):
         mine = [r for r in mixed if r.source == source]
         assert abs(sum(r.taken for r in mine) - mine[0].target) <= 0.002 * mine[0].source_size
+
+
+def test_the_mix_keeps_rows_whose_ids_are_null_or_shared(spark):
+    rows = [(None if i % 3 else 7, "w " * (i + 1), "ab"[i % 2]) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert all(r["size"] == len(r.text.split()) and r.taken % r["size"] == 0 and r.taken > 0 for r in got)
+    assert len({r.text for r in got}) == len(got) and {r.doc_id for r in got} == {None, 7}
+    taken = sorted((r["size"], r.taken) for r in mixing.mix_sources(docs).collect() if r.taken)
+    assert sorted((r["size"], r.taken) for r in got) == taken
