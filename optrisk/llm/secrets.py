@@ -2,8 +2,8 @@
 
 Matches of three patterns are always reported. Beyond them, other values that
 look random are candidates; their hashes are counted over the corpus by distinct
-repositories and owners. A value that many owners hold is a copied example; one that
-stays with an owner is reported as a credential in use. Everything runs as
+repositories and owners. A value in many repositories is a copied example, and several owners need
+fewer of them to show it than one does; any other is reported as a credential in use. Everything runs as
 Spark SQL expressions. Distinct owners are found before they are counted, so a value copied a
 million times costs a row per owner and task.
 """
@@ -40,8 +40,11 @@ PATTERNS = (
 )
 #: Values that may be secrets without a pattern of their own: long, with a digit, an upper-case and a lower-case letter.
 CANDIDATE = Pattern("owned", r"[A-Za-z0-9+/_=-]{20,}", 0, 20, r"[A-Za-z0-9+/_=-]{20}")
-#: A value that more owners hold is a copied example.
+#: A value that so many owners hold at most may be one that they use throughout their own work.
 MAX_OWNERS = 1
+#: A value in more repositories is a copied example: of so few owners, and of more.
+MAX_OWN_REPOSITORIES = 100
+MAX_SHARED_REPOSITORIES = 5
 MASK = "[secret]"
 
 _ORDER = [p.kind for p in PATTERNS] + [CANDIDATE.kind]
@@ -126,13 +129,16 @@ def scan_secrets(
     repository: str = "doc_id",
     owner: str = "source",
     max_owners: int = MAX_OWNERS,
+    max_own: int = MAX_OWN_REPOSITORIES,
+    max_shared: int = MAX_SHARED_REPOSITORIES,
 ) -> DataFrame:
     """The secrets in each row's whole text.
 
     One row per input row: ``doc_id``, ``text_hash`` (xxHash of the text),
     ``base`` and ``found``, arrays of ``start, end, kind, value_hash``: the matches of the patterns,
-    and these with the values that stay with an owner; and ``n_live`` and ``n_copied``, the
-    values that at most ``max_owners`` owners hold and those that more do. A null text is empty.
+    and these with the other values in use; and ``n_live`` and ``n_copied``, the values in use and the
+    copied ones. A value is in use if at most ``max_shared`` repositories hold it, or ``max_own`` if these
+    have at most ``max_owners`` owners. A null text is empty.
     Only hashes of values leave the texts. Other columns are not read.
     """
     body = F.coalesce(F.col(text), F.lit(""))
@@ -148,7 +154,7 @@ def scan_secrets(
     scanned = written(scanned, "secrets")
     spans = scanned.select("row", "repository", "owner", F.explode(F.concat("base", "more")).alias("span"))
     spans = spans.withColumn("value_hash", F.col("span.value_hash"))
-    live = F.col("owners") <= max_owners
+    live = F.col("repositories") <= F.when(F.col("owners") <= max_owners, max_own).otherwise(max_shared)
     judged = spans.join(count_ownership(spans), "value_hash")
     per_row = judged.groupBy("row").agg(
         F.collect_list(F.when(live & (F.col("span.kind") == CANDIDATE.kind), F.col("span"))).alias("owned"),

@@ -124,9 +124,10 @@ def test_secret_spans(spark):
         (6, f'api_key="{own}"', "b"),
         (7, None, None),
         (8, "", "a"),
+        *((i, f"{shared} z", "c") for i in range(10, 20)),
     ]
     found = {r.doc_id: r for r in secrets.scan_secrets(frame(spark, rows)).select("doc_id", secrets.joined("found").alias("spans"), "n_copied").collect()}
-    assert {k: r.spans for k, r in found.items()} == {
+    assert {k: r.spans for k, r in found.items() if k < 10} == {
         1: "access:28:45",
         2: "hex:32:64",
         3: "",
@@ -142,6 +143,17 @@ def test_secret_spans(spark):
     assert masked[3] == rows[2][1] and masked[7] is None and masked[8] == ""
 
 
+def test_repositories_and_owners_tell_live_secrets_from_copies(spark):
+    # All credentials here are made up for the test.
+    few, many, spread = "aB3" * 8, "cD4" * 8, "eF5" * 8
+    rows = [(1, few, "a"), (2, few, "b")] + [(10 + i, many, "a") for i in range(150)] + [(200 + i, spread, "abc"[i % 3]) for i in range(9)]
+    rows += [(300 + i, "gH6" * 8, "a") for i in range(20)]
+    found = {r.doc_id: (len(r.found), r.n_live, r.n_copied) for r in secrets.scan_secrets(frame(spark, rows)).collect()}
+    assert found == {i: (1, 1, 0) if i < 10 or i >= 300 else (0, 0, 1) for i, _, _ in rows}
+    masked = {r.doc_id: r.text for r in secrets.mask_secrets(frame(spark, rows)).collect()}
+    assert masked == {i: "[secret]" if i < 10 or i >= 300 else text for i, text, _ in rows}
+
+
 # ---- tokens
 
 
