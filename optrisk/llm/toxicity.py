@@ -26,7 +26,6 @@ from optrisk.llm.text_arrays import slices, stretches
 
 #: Labelled rows of either kind that the model is fitted on, at most.
 FIT_ROWS = 6000
-MAX_TERMS = 200
 #: A term is this many times as frequent in toxic texts as in others, at least.
 MIN_LIFT = 20
 #: A term's toxic texts times the log of its lift, at least: chance alone gives less among 100,000 terms.
@@ -46,7 +45,11 @@ Hit = tuple[int, str]  # term and kind
 
 @dataclass
 class Automaton:
-    """Terms within one edit, as a table of states. State 0 is dead, state 1 the start."""
+    """Terms within one edit, as a table of states. State 0 is dead, state 1 the start.
+
+    A stem's edit lies before its last letter, or every word that begins almost like it would match.
+    Hits of a term that a stem covers count for the stem.
+    """
 
     terms: list[str]  # a stem ends with "*"
     letters: str = field(init=False)
@@ -57,14 +60,19 @@ class Automaton:
     def __post_init__(self) -> None:
         children: list[dict[str, int]] = [{}, {}]  # two tries: node 0 allows an edit, node 1 does not
         term_at: dict[int, int] = {}
+        stems = {t: number for number, t in enumerate(self.terms) if t.endswith("*")}
+        whole_stems = set()  # nodes that the "*" of a stem leads to; they stay whatever follows
         for number, term in enumerate(self.terms):
-            node = 0 if len(term) >= FUZZY_LETTERS and not term.endswith("*") else 1
-            for c in term.removesuffix("*"):
+            body = term.removesuffix("*")
+            node = 0 if len(body) >= FUZZY_LETTERS else 1
+            for c in term:
                 if c not in children[node]:
                     children[node][c] = len(children)
                     children.append({})
                 node = children[node][c]
-            term_at[node] = number
+            term_at[node] = next((stems[s] for n in range(1, len(body) + 1) if (s := f"{body[:n]}*") in stems), number)
+            if term in stems:
+                whole_stems.add(node)
         self.letters = "".join(sorted({c for t in self.terms for c in t.removesuffix("*")}))
 
         def closure(states: set) -> frozenset:
@@ -77,13 +85,16 @@ class Automaton:
         for states in queue:
             every = {(node, 1) for node, edits in states if not edits}
             every |= {(n, 1) for node, edits in states if not edits for n in children[node].values()}
+            every |= {(node, edits) for node, edits in states if node in whole_stems}
             useful = {c for node, _ in states for c in children[node]}
             row = []
             for c in ("", *self.letters):
                 if c and c not in useful:
                     row.append(row[0])
                     continue
-                after = closure(every | {(children[node][c], edits) for node, edits in states if c in children[node]})
+                matched = {(children[node][c], edits) for node, edits in states if c in children[node]}
+                matched |= {(children[node]["*"], edits) for node, edits in matched if "*" in children[node]}
+                after = closure(every | matched)
                 if after not in numbers:
                     numbers[after] = len(queue)
                     queue.append(after)
@@ -92,12 +103,12 @@ class Automaton:
         self.step = np.array(rows, np.int32)
         self.at_end, self.at_once = np.full(len(rows), -1, np.int32), np.full(len(rows), -1, np.int32)
         for number, states in enumerate(queue):
-            found = sorted((edits and node not in exact_only, term_at[node]) for node, edits in states if node in term_at)
-            for near, term in found[:1]:
+            found = sorted((edits and node not in exact_only, term_at[node], node in whole_stems) for node, edits in states if node in term_at)
+            for near, term, _ in found[:1]:
                 self.at_end[number] = 2 * term + near
-            stems = [t for _, t in found if self.terms[t].endswith("*")]
-            if stems:
-                self.at_once[number] = 2 * stems[0]
+            # A misspelled stem waits for the word's end: an exact one may follow.
+            for term in [t for near, t, is_stem in found if is_stem and not near][:1]:
+                self.at_once[number] = 2 * term
 
     @staticmethod
     def _below(children: list[dict[str, int]], node: int) -> set[int]:
@@ -158,8 +169,11 @@ def doc_terms(text: str) -> set[str]:
     return {w for w in words if len(w) > 2} | {f"{w[:n]}*" for w in words for n in STEM_LETTERS if len(w) > n}
 
 
-def choose_terms(rows: list[tuple[str, int, int]], n_toxic: int, n_clean: int, max_terms: int = MAX_TERMS) -> list[str]:
-    """The lexicon: from ``(term, toxic texts, clean texts)`` the terms with enough lift, without those that another covers."""
+def choose_terms(rows: list[tuple[str, int, int]], n_toxic: int, n_clean: int) -> list[str]:
+    """The lexicon: from ``(term, toxic texts, clean texts)`` the terms with enough lift, without stems that another covers.
+
+    Words that a stem covers stay if they are long enough to be met misspelled.
+    """
     scored = []
     for term, toxic, clean in rows:
         lift = (toxic / n_toxic) / ((clean + 0.5) / n_clean)
@@ -170,13 +184,14 @@ def choose_terms(rows: list[tuple[str, int, int]], n_toxic: int, n_clean: int, m
     for _, _, _, term, toxic in sorted(scored):
         body = term.removesuffix("*")
         inside = any(f"{body[:n]}*" in chosen for n in range(1, len(body) + 1))
+        if inside and body == term and len(body) >= FUZZY_LETTERS:
+            chosen[term] = toxic
+            continue
         if inside or (term.endswith("*") and covered[body] >= 0.9 * toxic):
             continue
         chosen[term] = toxic
         for n in range(1, len(body) + 1):
             covered[body[:n]] = max(covered[body[:n]], toxic)
-        if len(chosen) == max_terms:
-            break
     return list(chosen)
 
 

@@ -198,6 +198,26 @@ def test_automaton_finds_words_within_one_edit():
         assert got.get(i) == ((exact[0], "exact") if exact else (near[0], "near") if near else None), w
 
 
+def test_stems_are_found_misspelled():
+    terms = ["knuckle*", "nitwit*", "nitwit", "dolt*"]
+    rng = np.random.default_rng(6)
+    bodies = [t.removesuffix("*") for t in terms]
+    words = {b[:i] + c + b[i + d :] + end for b in bodies for i in range(len(b) + 1) for c in ("", "x", "t") for d in (0, 1) for end in ("", "head", "s")}
+    words = sorted(words | {"".join(rng.choice(list("nitwkucle"), n)) for n in rng.integers(1, 10, 3000)} - {""})
+    got = dict(toxicity.Automaton(terms).hits(words))
+    for i, w in enumerate(words):
+        exact = [k for k in (0, 1, 3) if w.startswith(bodies[k])]
+        near = [k for k in (0, 1) if any(w[n] == bodies[k][-1] and edits(w[:n], bodies[k][:-1]) == 1 for n in range(len(w)))]
+        near += [1] * (edits(w, "nitwit") == 1)
+        assert got.get(i) == ((exact[0], "exact") if exact else (near[0], "near") if near else None), w
+
+
+def test_evidence_alone_bounds_the_lexicon():
+    words = [f"{a}{b}{c}" for a in "bdfgklmnp" for b in "aeiou" for c in ("rst", "lmp", "nkt", "xyz", "wvu", "qqq", "hhh")]
+    rows = [(w, 50, 0) for w in words] + [("stupid*", 90, 0), ("stupidly", 40, 0), ("rare", 1, 0)]
+    assert set(toxicity.choose_terms(rows, 1000, 1000)) == {*words, "stupid*", "stupidly"}
+
+
 def test_toxicity_is_learned_and_quotation_weighs_less(spark):
     rng = np.random.default_rng(4)
     filler = [f"{a}{b}{c}" for a in ("ba", "lo", "mi", "te") for b in ("ru", "so", "ni") for c in ("", "k", "ra", "lep")]
