@@ -4,7 +4,7 @@ A wrapper is a union-free regular expression over a page's tags and text slots.
 Pages of a host are folded, so that repeated groups become one, and the folded
 forms are aligned one after another: what they share stays, what only some have
 becomes optional. Text volumes in the wrapper's slots then tell which element
-holds the article. Tasks fold pages and count equal forms first, so the
+holds the article. Slots whose text is the same on all pages are template, not content. Tasks fold pages and count equal forms first, so the
 inference of even the largest host sees a few different forms, not its pages.
 """
 
@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterable, Iterator
 from difflib import SequenceMatcher
+from hashlib import blake2b
 from html import unescape
+from itertools import chain
 
 import pandas as pd
 import pyarrow as pa
@@ -48,6 +50,8 @@ ASIDE_WORDS = frozenset(
 )
 ARTICLE = ("article", "main", "articlebody")
 LONGEST_GROUP = 8
+#: Different pages that must agree in a slot's text before it counts as template.
+TEMPLATE_PAGES = 10
 
 Part = tuple[tuple[str, ...], bool, bool]  # symbols, repeated, optional
 
@@ -64,7 +68,7 @@ def is_aside(symbol: str) -> bool:
 
 
 def walk(page: str) -> Iterator[tuple[str, str]]:
-    """``("text", ...)``, ``("break", name)`` for a block's border, ``("open", symbol)`` and ``("close", name)`` in page order."""
+    """``("text", ...)``, ``("break", symbol)`` for a block's border, ``("open", symbol)`` and ``("close", name)`` in page order."""
     at = 0
     for m in TOKEN.finditer(page):
         if m.start() > at:
@@ -77,7 +81,7 @@ def walk(page: str) -> Iterator[tuple[str, str]]:
             yield "text", " "
         elif name in FLAT:
             if not m["end"]:
-                yield "break", name
+                yield "break", element(name, m["more"])
         elif name not in INLINE:
             yield ("close", name) if m["end"] else ("open", element(name, m["more"]))
     if at < len(page):
@@ -89,7 +93,7 @@ def skeleton(page: str) -> tuple[list[str], list[int]]:
     symbols, sizes = [], []
     for kind, value in walk(page):
         if kind != "text":
-            symbols.append("/" + value if kind == "close" else value)
+            symbols.append("/" + value if kind == "close" else value.partition(".")[0] if kind == "break" else value)
         elif not value.isspace():
             if not symbols or symbols[-1] != "#":
                 symbols.append("#")
@@ -189,35 +193,75 @@ def track(stack: list[str], symbol: str) -> None:
         stack.append(symbol)
 
 
-def main_text(page: str, article: str) -> str:
+def blocks(tokens: Iterable[tuple[str, str]]) -> Iterator[tuple[tuple[str, ...], str]]:
+    """Each block's slot and text. The slot is the open elements, then the paragraph, list item or the like."""
+    line: list[str] = []
+    stack: list[str] = []
+    flat = ""
+    for kind, value in chain(tokens, [("break", "")]):
+        if kind == "text":
+            line.append(unescape(value) if "&" in value else value)
+            continue
+        text = " ".join("".join(line).split())
+        line.clear()
+        if text:
+            yield (*stack, flat), text
+        flat = value if kind == "break" else ""
+        if kind != "break":
+            track(stack, "/" + value if kind == "close" else value)
+
+
+def short_hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def slot_key(slot: tuple[str, ...]) -> int:
+    return short_hash(" ".join(slot))
+
+
+def main_text(page: str, article: str, template: Collection[int] = ()) -> str:
     """The text in the element ``article`` without menus and the like, blocks joined by an empty line.
 
-    The whole page counts if ``article`` is empty or the page has no such element.
+    The whole page counts if ``article`` is empty or the page has no such element. Slots whose keys
+    are in ``template`` are left out.
     """
-    blocks, line = [], []
-    stack: list[str] = []
     tokens = list(walk(page))
     everywhere = not article or ("open", article) not in tokens
-    wanted = everywhere
+    texts = []
+    for slot, text in blocks(tokens):
+        stack = slot[:-1]
+        within = stack if everywhere else stack[stack.index(article) + 1 :] if article in stack else None
+        if within is not None and not any(map(is_aside, within)) and not (template and slot_key(slot) in template):
+            texts.append(text)
+    return "\n\n".join(texts)
 
-    def end_block() -> None:
-        text = " ".join("".join(line).split())
-        if text:
-            blocks.append(text)
-        line.clear()
 
-    for kind, value in tokens:
-        if kind == "text":
-            if wanted:
-                line.append(unescape(value) if "&" in value else value)
-            continue
-        end_block()
-        if kind != "break":
-            track(stack, "/" + value if kind == "close" else value)
-            within = stack if everywhere else stack[stack.index(article) + 1 :] if article in stack else None
-            wanted = within is not None and not any(map(is_aside, within))
-    end_block()
-    return "\n\n".join(blocks)
+def template_slots(pages: DataFrame, url: str = "url", html: str = "html", min_pages: int = TEMPLATE_PAGES) -> DataFrame:
+    """``host, template``: the keys of the slots whose text is the same on every page that has them.
+
+    Only slots on at least ``min_pages`` different pages count; copies of a page are one.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in slices(batch.column(1)):
+                rows = []
+                for host, page in zip(*(c[a:b].to_pylist() for c in batch.columns), strict=True):
+                    texts: dict[tuple[str, ...], dict[str, None]] = {}
+                    for slot, text in blocks(walk(page)):
+                        texts.setdefault(slot, {})[text] = None
+                    said = {slot: short_hash("\n".join(t)) for slot, t in texts.items()}
+                    whole = hash(tuple(said.values()))
+                    rows += [(host, slot_key(slot), h, whole) for slot, h in said.items() if not any(map(is_aside, slot[:-1]))]
+                columns = zip(*rows, strict=True) if rows else [[]] * 4
+                kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["host", "slot", "said", "page"])
+
+    texts = pages.select(host_of(F.col(url)).alias("host"), F.coalesce(html, F.lit("")).alias("html"))
+    slots = texts.mapInArrow(read, "host string, slot long, said long, page long").groupBy("host", "slot")
+    found = slots.agg(F.min("said").alias("low"), F.max("said").alias("high"), F.approx_count_distinct("page").alias("n"))
+    same = found.where((F.col("low") == F.col("high")) & (F.col("n") >= min_pages) & (F.col("host") != ""))
+    return same.groupBy("host").agg(F.collect_list("slot").alias("template"))
 
 
 def infer_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -266,14 +310,15 @@ def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "ur
         for batch in batches:
             for a, b in slices(batch.column(2)):
                 part = batch.slice(a, b - a)
-                texts = [main_text(p, w or "") for p, w in zip(part.column(2).to_pylist(), part.column(3).to_pylist(), strict=True)]
+                texts = [main_text(p, w or "", t or ()) for p, w, t in zip(*(c.to_pylist() for c in part.columns[2:]), strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    wrappers = written(infer_wrappers(pages, url, html), "wrappers").select("host", "article")
+    wrappers = infer_wrappers(pages, url, html).join(template_slots(pages, url, html), "host", "left")
+    wrappers = written(wrappers, "wrappers").select("host", "article", "template")
     kind = pages.schema[page_id].dataType.simpleString()
     rows = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.coalesce(html, F.lit("")).alias("html"))
     joined = rows.withColumn("host", host_of(F.col("url"))).join(wrappers, "host", "left")
-    texts = joined.select("page_id", "url", "html", "article").mapInArrow(extract, f"page_id {kind}, url string, text string")
+    texts = joined.select("page_id", "url", "html", "article", "template").mapInArrow(extract, f"page_id {kind}, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -73,6 +73,15 @@ def test_main_text(spark):
     assert [got[i].text for i in (11, 12, 13)] == ["", "", "plain"]
 
 
+def test_text_that_all_pages_of_a_host_share_is_no_content(spark):
+    page = "<article><h1>Titel {0}</h1><p>Text {0}<p class=hinweis>Jetzt abonnieren<div class=werbung><p>Kauf!<p>Billig!</div></article>"
+    rows = [(i, "https://c.example/", page.format(i)) for i in range(30)]
+    rows += [(100 + i, "https://d.example/", page.format(0)) for i in range(30)]  # copies of one page tell nothing
+    got = {r.page_id: r.text for r in html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    copied = "Titel 0\n\nText 0\n\nJetzt abonnieren\n\nKauf!\n\nBillig!"
+    assert got == {i: f"Titel {i}\n\nText {i}" if i < 100 else copied for i, _, _ in rows}
+
+
 def test_wrapper_marks_repeated_and_optional_parts():
     forms = {}
     for page in ("<article><h1>a</h1><p>b</article>", "<article><h1>a</h1><p>b<p>c</article>", "<article><h1>a</h1><p>b<p>c<section>d</section></article>"):
