@@ -11,6 +11,9 @@ exactly 0.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -98,3 +101,17 @@ def phi_from_tail(x: Column, tail: Column) -> Column:
 def normal_cdf(x: Column) -> Column:
     """Phi(x); NULL stays NULL."""
     return phi_from_tail(x, normal_tail(x))
+
+
+def array_normal_cdf() -> Callable[[np.ndarray], np.ndarray]:
+    """Phi for numpy arrays. Functions that use it carry it to the tasks, which then need no copy of this package."""
+    numerator, denominator, switch, root = HART_NUMERATOR, HART_DENOMINATOR, HART_SWITCH, SQRT_TWO_PI
+
+    def phi(x: np.ndarray) -> np.ndarray:
+        a = np.minimum(np.abs(x), 38.0)
+        gauss = np.exp(-a * a / 2)
+        fraction = gauss / (a + 1 / (a + 2 / (a + 3 / (a + 4 / (a + 0.65))))) / root
+        tail = np.where(a < switch, gauss * np.polyval(numerator, a) / np.polyval(denominator, a), fraction)
+        return np.where(x > 0, 1 - tail, tail)
+
+    return phi

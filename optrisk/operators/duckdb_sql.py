@@ -536,3 +536,63 @@ FROM hits h CROSS JOIN (SELECT unnest(range(-5, 6)) AS rel_day) r
 LEFT JOIN placed p ON p.ticker = h.ticker AND p.place = h.place + r.rel_day
 JOIN (SELECT ticker, avg(move) AS all_abs_ret FROM placed GROUP BY ticker) a ON a.ticker = h.ticker
 GROUP BY h.ticker, r.rel_day"""
+LINEAR_FIT_VALUES_SQL = _with(*_PRICE_BASE) + """SELECT p.ticker, p.dt, p.close, l.mean_y + l.slope * (CAST(p.dt - DATE '2000-01-01' AS DOUBLE) - l.mean_x) AS pred
+FROM prices p JOIN (
+    SELECT ticker, avg(close) AS mean_y, avg(dt - DATE '2000-01-01') AS mean_x,
+        CASE WHEN count(DISTINCT dt) > 1 THEN regr_slope(close, dt - DATE '2000-01-01') END AS slope
+    FROM prices WHERE close IS NOT NULL GROUP BY ticker
+) l ON p.ticker = l.ticker WHERE p.close IS NOT NULL"""
+IMPLIED_DIVIDEND_YIELD_SQL = _scored("""SELECT ticker, exp, t, n, s, net_s, CASE WHEN net_s > 0 THEN -ln(net_s / s) / t END AS div_yield
+FROM (
+    SELECT a.ticker, a.exp, any_value(a.t) AS t, count(*) AS n, any_value(a.s) AS s, median(a.mid - b.mid + a.k * exp(-a.rf * a.t)) AS net_s
+    FROM scored a JOIN scored b ON a.ticker = b.ticker AND a.exp = b.exp AND a.k = b.k
+    WHERE a.type = 'call' AND b.type = 'put' AND a.bid > 0 AND b.bid > 0 AND a.mid IS NOT NULL AND b.mid IS NOT NULL AND a.s > 0 AND a.t > 0
+    GROUP BY a.ticker, a.exp
+)""")
+LAST_TRADE_SPOT_SQL = _with(*_SCORED_BASE, f"history AS ({MARKET_INPUTS_HISTORY_SQL})") + """SELECT c.name, c.ticker, c.last_trade, c.last_px,
+    h.val_dt AS known_dt, h.spot AS known_s, c.s, CASE WHEN h.spot <> 0 THEN c.s / h.spot - 1 END AS move
+FROM scored c ASOF LEFT JOIN history h ON c.ticker = h.ticker AND c.last_trade >= h.as_of"""
+RISK_CUBE_SQL = _scored("""SELECT ticker, month, type, risk, CAST(grouping(ticker) AS INTEGER) AS all_ticker, CAST(grouping(month) AS INTEGER) AS all_month,
+    CAST(grouping(type) AS INTEGER) AS all_type, CAST(grouping(risk) AS INTEGER) AS all_risk, count(*) AS n, avg(score) AS avg_score
+FROM (SELECT *, CAST(date_trunc('month', exp) AS DATE) AS month FROM scored) GROUP BY CUBE (ticker, month, type, risk)""")
+SPIKE_REPORT_GAPS_SQL = _with(*_PRICE_BASE, *_VOLUME_BASE, """venues AS (
+    SELECT ticker, exch, min(min(dt)) OVER (PARTITION BY ticker) AS first
+    FROM exchange_volume WHERE dt IS NOT NULL AND vol IS NOT NULL GROUP BY ticker, exch
+),
+days AS (
+    SELECT dt, row_number() OVER (ORDER BY dt) AS place
+    FROM (SELECT dt FROM prices UNION SELECT dt FROM exchange_volume) WHERE dt IS NOT NULL
+),
+missing AS (
+    SELECT v.ticker, v.exch, d.dt, d.place - row_number() OVER (PARTITION BY v.ticker, v.exch ORDER BY d.dt) AS gap
+    FROM venues v JOIN days d ON d.dt >= v.first
+    WHERE NOT EXISTS (SELECT 1 FROM exchange_volume e WHERE e.ticker = v.ticker AND e.exch = v.exch AND e.dt = d.dt AND e.vol IS NOT NULL)
+    AND (
+        EXISTS (SELECT 1 FROM exchange_volume e WHERE e.ticker = v.ticker AND e.exch = v.exch AND e.dt = d.dt)
+        OR NOT EXISTS (SELECT 1 FROM exchange_volume e WHERE e.exch = v.exch AND e.dt = d.dt AND e.vol IS NOT NULL)
+    )
+),
+based AS (
+    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY dt) AS place,
+        min(CASE WHEN tot_vol IS NOT NULL THEN dt END) OVER (PARTITION BY ticker ORDER BY dt ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS base
+    FROM spikes
+),
+spells AS (
+    SELECT ticker, min(dt) AS spell_start, max(dt) AS spell_end, min(base) AS base_start
+    FROM (SELECT *, place - row_number() OVER (PARTITION BY ticker ORDER BY dt) AS spell FROM based WHERE weird_vol = 1)
+    GROUP BY ticker, spell
+)""") + """SELECT s.ticker, s.spell_start, s.spell_end, s.base_start, m.exch, min(m.dt) AS gap_start, max(m.dt) AS gap_end,
+    count(*) FILTER (m.dt BETWEEN s.base_start AND s.spell_end) AS n_days
+FROM spells s JOIN missing m ON s.ticker = m.ticker
+GROUP BY s.ticker, s.spell_start, s.spell_end, s.base_start, m.exch, m.gap
+HAVING n_days > 0"""
+DELIVERY_BURSTS_SQL = _with(EXCHANGE_VOLUME_CTE) + """SELECT exch, min(received_at) AS start_at, max(received_at) AS end_at, count(*) AS n,
+    count(DISTINCT ticker) AS n_tickers, min(dt) AS first_dt, max(dt) AS last_dt
+FROM (
+    SELECT *, count(*) FILTER (late) OVER (PARTITION BY exch ORDER BY received_at) AS burst
+    FROM (
+        SELECT *, received_at - lag(received_at) OVER (PARTITION BY exch ORDER BY received_at) > INTERVAL 2 HOUR AS late
+        FROM exchange_volume
+    )
+)
+GROUP BY exch, burst"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from optrisk.config import DEFAULT_PARAMS, RiskParams
 from optrisk.functions.text import clean_cell, parse_last_trade
 from optrisk.operators import chain as chain_ops
 
@@ -149,3 +150,78 @@ def price_delivery_check(bars: DataFrame) -> DataFrame:
             "n_corrected",
         )
     )
+
+
+def _months(start: str, end: str) -> Column:
+    return F.sequence(F.trunc(start, "month"), F.trunc(end, "month"), F.expr("interval 1 month"))
+
+
+def spike_report_gaps(spikes: DataFrame, coverage: DataFrame, params: RiskParams = DEFAULT_PARAMS) -> DataFrame:
+    """Spells of volume spikes beside the gaps in venue reports that may have caused them.
+
+    A spell is a run of successive spike days, a gap a run of successive trading days on which a venue is
+    missing. They meet if they share a day, counting the days that the spell's first average looks back on.
+    Both are spread over the months that they touch, and a pair is joined in the first month that it shares.
+    """
+    c = F.col
+    by_day = Window.partitionBy("ticker").orderBy("dt")
+    averaged = by_day.rowsBetween(-(params.volume_ma_rows - 1), Window.currentRow)
+    placed = spikes.withColumn("place", F.row_number().over(by_day)).withColumn("base", F.min(F.when(c("tot_vol").isNotNull(), c("dt"))).over(averaged))
+    spells = (
+        placed.where("weird_vol = 1")
+        .withColumn("spell", c("place") - F.row_number().over(by_day))
+        .groupBy("ticker", "spell")
+        .agg(F.min("dt").alias("spell_start"), F.max("dt").alias("spell_end"), F.min("base").alias("base_start"))
+        .withColumn("month", F.explode(_months("base_start", "spell_end")))
+    )
+    by_venue = Window.partitionBy("ticker", "exch").orderBy("dt")
+    gaps = (
+        coverage.withColumn("place", F.row_number().over(by_day))
+        .select("ticker", "dt", "place", F.explode("missing").alias("exch"))
+        .withColumn("gap", c("place") - F.row_number().over(by_venue))
+        .groupBy("ticker", "exch", "gap")
+        .agg(F.min("dt").alias("gap_start"), F.max("dt").alias("gap_end"), F.collect_list("dt").alias("days"))
+        .withColumn("month", F.explode(_months("gap_start", "gap_end")))
+    )
+    shared = F.filter("days", lambda d: (d >= c("base_start")) & (d <= c("spell_end")))
+    return (
+        spells.join(gaps, ["ticker", "month"])
+        .where((c("gap_start") <= c("spell_end")) & (c("gap_end") >= c("base_start")))
+        .where(c("month") == F.trunc(F.greatest("gap_start", "base_start"), "month"))
+        .select("ticker", "spell_start", "spell_end", "base_start", "exch", "gap_start", "gap_end", F.size(shared).cast("long").alias("n_days"))
+    )
+
+
+def delivery_bursts(typed_volume: DataFrame, pause_minutes: int = 120) -> DataFrame:
+    """Per exchange, each burst of arriving rows: when, how many, of how many underlyings, and for which trading days.
+
+    A burst goes on while each row arrives at most ``pause_minutes`` after the one before. Rows that arrive in the same slot of that
+    length belong together in any case, so only one row per exchange and slot is put in order. ``typed_volume`` holds no repeated rows.
+    """
+    c, pause = F.col, pause_minutes * 60_000_000
+    slots = typed_volume.groupBy("exch", F.floor(F.unix_micros("received_at") / pause).alias("slot"), "ticker").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("received_at").alias("start_at"),
+        F.max("received_at").alias("end_at"),
+        F.min("dt").alias("first_dt"),
+        F.max("dt").alias("last_dt"),
+    )
+    in_order = Window.partitionBy("exch").orderBy("slot")
+    spans = slots.groupBy("exch", "slot").agg(F.min("start_at").alias("start_at"), F.max("end_at").alias("end_at"))
+    waited = F.unix_micros("start_at") - F.unix_micros(F.lag("end_at").over(in_order))
+    bursts = spans.withColumn("starts", F.when(waited > pause, 1).otherwise(0)).select(
+        "exch", "slot", F.sum("starts").over(in_order).alias("burst")
+    )
+    return (
+        slots.join(bursts, ["exch", "slot"])
+        .groupBy("exch", "burst")
+        .agg(
+            F.min("start_at").alias("start_at"),
+            F.max("end_at").alias("end_at"),
+            F.sum("n").alias("n"),
+            F.count_distinct("ticker").alias("n_tickers"),
+            F.min("first_dt").alias("first_dt"),
+            F.max("last_dt").alias("last_dt"),
+        )
+        .drop("burst")
+    )

@@ -193,17 +193,22 @@ def return_histogram(returns: DataFrame, bins: int = DEFAULT_PARAMS.histogram_bi
     )
 
 
+def _fit_points(prices: DataFrame) -> DataFrame:
+    """``ticker, dt, x, y``: every close, with the calendar days since the ticker's first one."""
+    first_dt = F.min("dt").over(Window.partitionBy("ticker"))
+    return prices.where(F.col("close").isNotNull()).select(
+        "ticker", "dt", F.datediff("dt", first_dt).cast("double").alias("x"), F.col("close").alias("y")
+    )
+
+
 def linear_fit(prices: DataFrame) -> DataFrame:
-    """Per ticker, least squares of close on calendar days since the first price day.
+    """Per ticker, least squares of close on calendar days since the first day with a close.
 
     ``r2`` is NULL when the closes are constant or the slope is undefined.
     """
-    first_dt = F.min("dt").over(Window.partitionBy("ticker"))
-    points = prices.where(F.col("close").isNotNull()).select(
-        "ticker", F.datediff("dt", first_dt).cast("double").alias("x"), F.col("close").alias("y")
-    )
     return (
-        points.groupBy("ticker")
+        _fit_points(prices)
+        .groupBy("ticker")
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.regr_slope("y", "x").alias("slope"),
@@ -223,11 +228,24 @@ def linear_fit(prices: DataFrame) -> DataFrame:
 
 def linear_fit_values(prices: DataFrame) -> DataFrame:
     """Every close beside its value on the ticker's fitted line; NULL where the line has no slope."""
-    first_dt = F.min("dt").over(Window.partitionBy("ticker"))
-    x = F.datediff("dt", "first_dt")
-    points = prices.withColumn("first_dt", first_dt).where(F.col("close").isNotNull())
-    pred = F.col("slope") * x + F.col("intercept")
-    return points.join(linear_fit(prices), "ticker").select("ticker", "dt", "close", pred.alias("pred"))
+    pred = F.col("slope") * F.col("x") + F.col("intercept")
+    return _fit_points(prices).join(linear_fit(prices), "ticker").select("ticker", "dt", F.col("y").alias("close"), pred.alias("pred"))
+
+
+def risk_cube(scored: DataFrame) -> DataFrame:
+    """Contract counts and mean scores at all 16 levels of underlying, expiry month, type and label.
+
+    An ``all_`` column is 1 where its column is totalled, so a NULL month with ``all_month`` 0 stands for
+    contracts without an expiry. The contracts are summed up once; the levels come from those sums.
+    """
+    levels = ["ticker", "month", "type", "risk"]
+    groups = scored.withColumn("month", F.trunc("exp", "month")).groupBy(*levels)
+    cells = groups.agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("total"))
+    return cells.cube(*levels).agg(
+        *(F.grouping(c).cast("int").alias(f"all_{c}") for c in levels),
+        F.sum("n").alias("n"),
+        (F.sum("total") / F.sum("n")).alias("avg_score"),
+    )
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
