@@ -6,13 +6,16 @@ repositories and owners. A value in many repositories is a copied example, and s
 fewer of them to show it than one does; any other is reported as a credential in use. Everything runs as
 Spark SQL expressions. Distinct owners are found before they are counted, so a value copied a
 million times costs a row per owner and task.
+
+A checksum list can hold many thousand matches. Only their lengths and hashes leave a text, as rows, and
+windows add up the places; so the work grows in proportion to the matches.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from optrisk.llm.tables import read_table, written
@@ -51,47 +54,36 @@ _ORDER = [p.kind for p in PATTERNS] + [CANDIDATE.kind]
 
 
 def matches(text: Column, pattern: Pattern) -> Column:
-    """``start, end, kind, value`` of each match, in code points, end exclusive; ``value`` is the secret part.
+    """``kind, gap, length, gap_bytes, bytes, value_hash`` of each match, in order.
 
-    The text between the matches gives their positions. Matches whose secret part is too short drop out.
+    ``gap`` is the text between the match before and this one, in code points. ``value_hash`` is null if the
+    secret part is too short or, for candidates, does not look random.
     """
     expression = F.lit(pattern.regex)
-    whole = F.regexp_extract_all(text, expression, F.lit(0))
     parts = F.arrays_zip(
         F.split(text, pattern.regex, -1).alias("gap"),
-        whole.alias("whole"),
+        F.regexp_extract_all(text, expression, F.lit(0)).alias("whole"),
         F.regexp_extract_all(text, expression, F.lit(pattern.group)).alias("value"),
     )
-    step = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
 
-    def add(done: Column, part: Column) -> Column:
-        start = done["at"] + F.length(part["gap"])
-        end = start + F.length(part["whole"])
-        span = F.struct(start.alias("start"), end.alias("end"), F.lit(pattern.kind).alias("kind"), part["value"].alias("value"))
+    def measure(part: Column) -> Column:
+        value = part["value"]
+        fits = F.length(value) >= pattern.min_length
+        if pattern is CANDIDATE:
+            fits &= value.rlike("[0-9]") & value.rlike("[a-z]") & value.rlike("[A-Z]")
         return F.struct(
-            F.coalesce(end, start).alias("at"),
-            F.when(F.length(part["value"]) >= pattern.min_length, F.array_append(done["spans"], span))
-            .otherwise(done["spans"])
-            .alias("spans"),
+            F.lit(pattern.kind).alias("kind"),
+            F.length(part["gap"]).alias("gap"),
+            F.length(part["whole"]).alias("length"),
+            F.octet_length(part["gap"]).alias("gap_bytes"),
+            F.octet_length(part["whole"]).alias("bytes"),
+            F.when(fits, F.sha2(value, 256)).alias("value_hash"),
         )
 
-    found = F.aggregate(parts, step, add, lambda done: done["spans"])
-    return F.when(text.rlike(pattern.cue), found).otherwise(F.array().cast(_SPANS))
-
-
-_SPANS = "array<struct<start:int,end:int,kind:string,value:string>>"
-
+    return F.when(text.rlike(pattern.cue), F.transform(parts, measure)).otherwise(F.array().cast(_MATCHES))
 
-def in_order(spans: Column) -> Column:
-    """Spans by start, then kind as listed."""
-    rank = F.create_map(*(x for i, k in enumerate(_ORDER) for x in (F.lit(k), F.lit(i))))
-    keyed = F.transform(spans, lambda s: F.struct(s["start"], rank[s["kind"]].alias("rank"), s.alias("span")))
-    return F.transform(F.array_sort(keyed), lambda s: s["span"])
 
-
-def pattern_spans(text: Column) -> Column:
-    """The matches of all patterns, in order."""
-    return in_order(F.concat(*(matches(text, p) for p in PATTERNS)))
+_MATCHES = "array<struct<kind:string,gap:int,length:int,gap_bytes:int,bytes:int,value_hash:string>>"
 
 
 def joined(spans: Column) -> Column:
@@ -99,19 +91,6 @@ def joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def _looks_random(span: Column) -> Column:
-    value = span["value"]
-    return value.rlike("[0-9]") & value.rlike("[a-z]") & value.rlike("[A-Z]")
-
-
-def _hashed(span: Column) -> Column:
-    return F.struct(span["start"], span["end"], span["kind"], F.sha2(span["value"], 256).alias("value_hash"))
-
-
-def _places(spans: Column) -> Column:
-    return F.transform(spans, lambda s: F.struct(s["start"], s["end"]))
-
-
 def count_ownership(held: DataFrame) -> DataFrame:
     """``value_hash, owners, repositories``: how many distinct ones hold each value.
 
@@ -135,7 +114,7 @@ def scan_secrets(
     """The secrets in each row's whole text.
 
     One row per input row: ``doc_id``, ``text_hash`` (xxHash of the text),
-    ``base`` and ``found``, arrays of ``start, end, kind, value_hash``: the matches of the patterns,
+    ``base`` and ``found``, arrays with the ``start, end, kind, value_hash`` of each span, in order: the matches of the patterns,
     and these with the other values in use; and ``n_live`` and ``n_copied``, the values in use and the
     copied ones. A value is in use if at most ``max_shared`` repositories hold it, or ``max_own`` if these
     have at most ``max_owners`` owners. A null text is empty.
@@ -148,59 +127,74 @@ def scan_secrets(
         F.xxhash64(body).alias("text_hash"),
         F.col(repository).cast("string").alias("repository"),
         F.col(owner).cast("string").alias("owner"),
-        F.transform(F.concat(*(matches(body, p) for p in PATTERNS)), _hashed).alias("base"),
-        F.transform(F.filter(matches(body, CANDIDATE), _looks_random), _hashed).alias("more"),
+        F.concat(*(matches(body, p) for p in (*PATTERNS, CANDIDATE))).alias("matches"),
     )
     scanned = written(scanned, "secrets")
-    spans = scanned.select("row", "repository", "owner", F.explode(F.concat("base", "more")).alias("span"))
-    spans = spans.withColumn("value_hash", F.col("span.value_hash"))
-    live = F.col("repositories") <= F.when(F.col("owners") <= max_owners, max_own).otherwise(max_shared)
-    judged = spans.join(count_ownership(spans), "value_hash")
+    so_far = Window.partitionBy("row", "kind").orderBy("pos")
+    placed = (
+        scanned.select("row", "repository", "owner", F.posexplode("matches").alias("pos", "match"))
+        .select("row", "repository", "owner", "pos", "match.*")
+        .withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far).cast("int"))
+        .withColumn("last_byte", F.sum(F.col("gap_bytes") + F.col("bytes")).over(so_far))
+        .where("value_hash is not null")
+        .withColumn("start", F.col("end") - F.col("length"))
+        .withColumn("first_byte", F.col("last_byte") - F.col("bytes"))
+    )
+    placed = written(placed, "secret-places")
+    in_use = F.col("repositories") <= F.when(F.col("owners") <= max_owners, max_own).otherwise(max_shared)
+    judged = placed.join(count_ownership(placed), "value_hash").withColumn("live", in_use)
+    is_base = F.col("kind") != CANDIDATE.kind
+    reported = is_base | F.col("live")
+    rank = F.create_map(*(F.lit(x) for i, k in enumerate(_ORDER) for x in (k, i)))[F.col("kind")]
+    in_order = Window.partitionBy("row").orderBy("start", "rank")
+    before, until_here = (in_order.rowsBetween(Window.unboundedPreceding, at) for at in (-1, 0))
+    judged = (
+        judged.withColumn("rank", rank)
+        .withColumn("covered", F.coalesce(F.max(F.when(is_base, F.col("end"))).over(until_here) >= F.col("end"), F.lit(False)))
+        .withColumn("clear_from", F.coalesce(F.max(F.when(reported, F.col("last_byte"))).over(before), F.lit(0).cast("long")))
+    )
+    span = F.struct("start", "rank", "end", "kind", "value_hash", "clear_from", "first_byte", "last_byte")
     per_row = judged.groupBy("row").agg(
-        F.collect_list(F.when(live & (F.col("span.kind") == CANDIDATE.kind), F.col("span"))).alias("owned"),
-        F.count(F.when(live, 1)).alias("n_live"),
-        F.count(F.when(~live, 1)).alias("n_copied"),
+        F.array_sort(F.collect_list(F.when(is_base, span))).alias("base"),
+        F.array_sort(F.collect_list(F.when(is_base | (F.col("live") & ~F.col("covered")), span))).alias("found"),
+        F.count(F.when(F.col("live"), 1)).alias("n_live"),
+        F.count(F.when(~F.col("live"), 1)).alias("n_copied"),
     )
-
-    def is_new(span: Column) -> Column:
-        return ~F.exists("base", lambda b: (b["start"] <= span["start"]) & (span["end"] <= b["end"]))
-
-    found = F.when(F.col("owned").isNull(), F.col("base")).otherwise(F.concat("base", F.filter("owned", is_new)))
+    none = F.array().cast(per_row.schema["found"].dataType)
     return scanned.join(per_row, "row", "left").select(
         "doc_id",
         "text_hash",
-        in_order(F.col("base")).alias("base"),
-        in_order(found).alias("found"),
+        *(F.coalesce(spans, none).alias(spans) for spans in ("base", "found")),
         *(F.coalesce(n, F.lit(0).cast("long")).alias(n) for n in ("n_live", "n_copied")),
     )
 
 
 def masked(text: Column, spans: Column) -> Column:
-    """``text`` with ``MASK`` in place of each span; overlapping spans become one. ``spans`` are in order."""
-    step = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    """``text`` with ``MASK`` in place of each of the ``found`` spans; overlapping ones become one."""
 
-    def add(done: Column, span: Column) -> Column:
-        piece = F.concat(done["out"], F.substring(text, done["at"] + 1, span["start"] - done["at"]), F.lit(MASK))
-        out = F.when(span["start"] >= done["at"], piece).otherwise(done["out"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), out.alias("out"))
+    def cut(data: Column) -> Column:
+        # Bytes are cut out at once, whereas code points would be counted from the start for every piece.
+        apart = F.filter(spans, lambda s: s["first_byte"] >= s["clear_from"])
+        clear = F.transform(apart, lambda s: F.substring(data, s["clear_from"].cast("int") + 1, (s["first_byte"] - s["clear_from"]).cast("int")))
+        rest = F.array_max(F.transform(spans, lambda s: s["last_byte"])).cast("int")
+        pieces = F.concat(clear, F.array(F.substring(data, rest + 1, F.octet_length(data))))
+        return F.array_join(F.transform(pieces, lambda piece: piece.cast("string")), MASK)
 
-    return F.aggregate(
-        spans, step, add, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
-    )
+    return F.transform(F.array(text.cast("binary")), cut)[0]
 
 
 def mask_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", owner: str = "source") -> DataFrame:
     """``docs`` with every secret that ``scan_secrets`` finds masked in ``text``. Rows and other columns stay as they are."""
-    # Only texts with candidates of their own need to know what the corpus says; the others are not shuffled.
-    uncertain = F.coalesce(F.exists(matches(F.col(text), CANDIDATE), _looks_random), F.lit(False))
-    plain = docs.where(~uncertain).withColumn(text, masked(F.col(text), pattern_spans(F.col(text))))
-    found = scan_secrets(docs, doc_id, text, doc_id, owner).where(F.exists("found", lambda s: s["kind"] == CANDIDATE.kind))
+    # Texts without a cue hold no secret and are not shuffled.
+    cues = [F.col(text).rlike(p.cue) for p in (*PATTERNS, CANDIDATE)]
+    suspect = F.coalesce(cues[0] | cues[1] | cues[2] | cues[3], F.lit(False))
+    found = scan_secrets(docs.where(suspect), doc_id, text, doc_id, owner).where(F.size("found") > 0)
     found = written(found.groupBy("doc_id", "text_hash").agg(F.max("found").alias("found")), "secrets-to-mask")
-    docs = docs.where(uncertain)
-    same = docs[doc_id].eqNullSafe(found["doc_id"]) & (F.xxhash64(docs[text]) == found["text_hash"])
-    changed = masked(docs[text], F.coalesce(*(_places(x) for x in (found["found"], pattern_spans(docs[text])))))
-    known = docs.join(found, same, "left").select(*(changed.alias(c) if c == text else docs[c] for c in docs.columns))
-    return plain.union(known)
+    suspects = docs.where(suspect)
+    same = suspects[doc_id].eqNullSafe(found["doc_id"]) & (F.xxhash64(suspects[text]) == found["text_hash"])
+    changed = F.when(found["found"].isNull(), suspects[text]).otherwise(masked(suspects[text], found["found"]))
+    known = suspects.join(found, same, "left").select(*(changed.alias(c) if c == text else suspects[c] for c in docs.columns))
+    return docs.where(~suspect).union(known)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

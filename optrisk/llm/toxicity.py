@@ -169,6 +169,17 @@ def doc_terms(text: str) -> set[str]:
     return {w for w in words if len(w) > 2} | {f"{w[:n]}*" for w in words for n in STEM_LETTERS if len(w) > n}
 
 
+def has_evidence(toxic: int, clean: int, n_toxic: int, n_clean: int) -> bool:
+    """Whether a term in so many toxic and clean texts tells more than chance could."""
+    lift = (toxic / n_toxic) / ((clean + 0.5) / n_clean)
+    return lift >= MIN_LIFT and toxic * math.log(lift) >= MIN_EVIDENCE
+
+
+def fewest_texts(n_toxic: int, n_clean: int) -> int:
+    """The fewest toxic texts that are evidence for a term which no clean text holds; rarer terms need no count."""
+    return next((k for k in range(1, n_toxic + 1) if has_evidence(k, 0, n_toxic, n_clean)), n_toxic + 1)
+
+
 def choose_terms(rows: list[tuple[str, int, int]], n_toxic: int, n_clean: int) -> list[str]:
     """The lexicon: from ``(term, toxic texts, clean texts)`` the terms with enough lift, without stems that another covers.
 
@@ -176,8 +187,8 @@ def choose_terms(rows: list[tuple[str, int, int]], n_toxic: int, n_clean: int) -
     """
     scored = []
     for term, toxic, clean in rows:
-        lift = (toxic / n_toxic) / ((clean + 0.5) / n_clean)
-        if lift >= MIN_LIFT and toxic * math.log(lift) >= MIN_EVIDENCE:
+        if has_evidence(toxic, clean, n_toxic, n_clean):
+            lift = (toxic / n_toxic) / ((clean + 0.5) / n_clean)
             scored.append((-toxic * math.log(lift), term.endswith("*"), -len(term), term, toxic))
     chosen: dict[str, int] = {}
     covered: defaultdict[str, int] = defaultdict(int)
@@ -263,7 +274,7 @@ def fit_toxicity(
         counted = rows.where(F.col("toxic") == kind).select("text").mapInArrow(count, "term string, n long")
         return [tuple(r) for r in counted.groupBy("term").agg(F.sum("n").alias("n")).where(F.col("n") >= at_least).collect()]
 
-    in_toxic = dict(count_terms(1, None, max(3, n_toxic // 200)))
+    in_toxic = dict(count_terms(1, None, fewest_texts(n_toxic, max(1, n_clean))))
     in_clean = dict(count_terms(0, frozenset(in_toxic), 1)) if in_toxic else {}
     terms = choose_terms([(t, k, in_clean.get(t, 0)) for t, k in in_toxic.items()], n_toxic, max(1, n_clean))
     automaton = Automaton(terms)

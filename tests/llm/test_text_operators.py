@@ -154,6 +154,40 @@ def test_repositories_and_owners_tell_live_secrets_from_copies(spark):
     assert masked == {i: "[secret]" if i < 10 or i >= 300 else text for i, text, _ in rows}
 
 
+def plain_spans(text):
+    """The pattern matches of a text in plain Python, as ``kind:start:end`` by start, then kind."""
+    kinds = {
+        "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 8),
+        "access": (r"AKIA[A-Z0-9]+", 0, 16),
+        "hex": (r"[0-9a-f]+", 0, 32),
+    }
+    found = [
+        (m.start(), i, f"{kind}:{m.start()}:{m.end()}")
+        for i, (kind, (pattern, group, least)) in enumerate(kinds.items())
+        for m in re.finditer(pattern, text or "")
+        if len(m[group]) >= least
+    ]
+    return ",".join(x for _, _, x in sorted(found))
+
+
+def test_secret_spans_equal_plain_python(spark):
+    # Random pieces, put together for the test.
+    rng = np.random.default_rng(5)
+    pieces = ["password", "Token", '"', "=", ": ", " ", "é中", "AKIA", "ABCD1234EFGH5678", "0123456789abcdef" * 2, "f" * 20, "/x.y", "\n", "api_key"]
+    rows = [(i, "".join(rng.choice(pieces, rng.integers(0, 40))), "s") for i in range(400)] + [(400, None, "s"), (400, "", "s"), (401, "a" * 32, None)] * 2
+    docs = frame(spark, rows).selectExpr("*", "doc_id AS row", "text AS found", "1 AS live")
+    got = secrets.scan_secrets(docs).select("doc_id", secrets.joined("base").alias("spans")).collect()
+    assert sorted(map(tuple, got)) == sorted((i, plain_spans(t)) for i, t, _ in rows)
+    assert not secrets.scan_secrets(docs.limit(0)).collect() and not secrets.mask_secrets(docs.limit(0)).collect()
+
+
+def test_texts_full_of_hashes_are_masked_in_proportion(spark):
+    # A checksum list made for the test: 64,000 hashes in 2.5 MB, one in two after a letter of two bytes.
+    text = "\n".join(f"{'é' * (i % 2)}file{i} {i:032x}" for i in range(64_000))
+    [row] = secrets.mask_secrets(frame(spark, [(1, text, "s")])).collect()
+    assert row.text == re.sub("[0-9a-f]{32}", "[secret]", text)
+
+
 # ---- tokens
 
 
@@ -218,6 +252,14 @@ def test_evidence_alone_bounds_the_lexicon():
     assert set(toxicity.choose_terms(rows, 1000, 1000)) == {*words, "stupid*", "stupidly"}
 
 
+def test_rare_terms_with_evidence_are_counted():
+    assert toxicity.fewest_texts(6000, 6000) <= 20
+    for n_toxic, n_clean in ((45, 300), (6000, 6000), (6000, 200)):
+        least = toxicity.fewest_texts(n_toxic, n_clean)
+        assert toxicity.choose_terms([("term", least, 0)], n_toxic, n_clean) == ["term"]
+        assert toxicity.choose_terms([("term", least - 1, 0)], n_toxic, n_clean) == []
+
+
 def test_toxicity_is_learned_and_quotation_weighs_less(spark):
     rng = np.random.default_rng(4)
     filler = [f"{a}{b}{c}" for a in ("ba", "lo", "mi", "te") for b in ("ru", "so", "ni") for c in ("", "k", "ra", "lep")]
