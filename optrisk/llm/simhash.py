@@ -164,11 +164,15 @@ def near_duplicate_groups(
 def keep_one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the near duplicates of a document with a smaller ``doc_id``.
 
-    Of rows with the same ``doc_id`` all stay or go together; rows whose ``doc_id`` is null stay.
+    Rows with the same ``doc_id`` but other texts stay or go together, and rows whose ``doc_id`` is null stay. Of rows
+    that repeat both ``doc_id`` and text, null ones too, one stays.
     """
     groups = near_duplicate_groups(docs, doc_id, text)
     gone = groups.where("component_id < doc_id").select(F.col("doc_id").alias(doc_id)).distinct()
-    return docs.join(written(gone, "near-duplicates"), doc_id, "left_anti")
+    kept = docs.join(written(gone, "near-duplicates"), doc_id, "left_anti")
+    shared = written(groups.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias(doc_id)), "shared-ids")
+    same = kept[doc_id].eqNullSafe(shared[doc_id])
+    return kept.join(shared, same, "left_anti").union(kept.join(shared, same, "left_semi").dropDuplicates([doc_id, text]))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
