@@ -43,12 +43,18 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that the mix takes at least once, with their ``size``, ``source_size``, ``target`` and ``taken`` words."""
+    """The documents that the mix takes at least once, with their ``size``, ``source_size``, ``target`` and ``taken`` words.
+
+    These replace columns of the same names.
+    """
     # Ids may be null or shared, so each row has a number; it is written, since another run could number them differently.
-    docs = written(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
-    mix = mixing.mix_sources(docs, row="row").where("taken > 0").drop("doc_id", "source")
+    numbered = written(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
+    texts = numbered.select("row", "doc.doc_id", "doc.source", "doc.text")
+    mix = mixing.mix_sources(texts, row="row").where("taken > 0").drop("doc_id", "source")
     # The mix names most documents, so it grows with them and is merged, never broadcast.
-    return docs.join(written(mix, "taken").hint("merge"), "row").drop("row")
+    joined = numbered.join(written(mix, "taken").hint("merge"), "row")
+    figures = [c for c in mix.columns if c != "row"]
+    return joined.select(*(F.col(f"doc.`{c}`") for c in docs.columns if c.lower() not in figures), *figures)
 
 
 STAGES = [
