@@ -82,12 +82,35 @@ def test_text_that_all_pages_of_a_host_share_is_no_content(spark):
     assert got == {i: f"Titel {i}\n\nText {i}" if i < 100 else copied for i, _, _ in rows}
 
 
+def test_headings_that_introduce_content_stay_on_hosts_of_any_size(spark):
+    page = (
+        "<div class=top>Kochen heute</div><div id=post-{0}><h1>Kuchen {0}</h1><h2>Zutaten</h2><ul><li>{0} Eier<li>Mehl</ul>"
+        "<div class=werbung><h3>Kauf!</h3><p>Billig!</div><h2>Zubereitung</h2><p>Alles {0} Minuten lang sehr gut verrühren</div>"
+    )
+    hosts = {"small": 9, "middle": 12, "large": 300}
+    rows = [(i, f"https://{host}.example/", page.format(i)) for host, n in hosts.items() for i in range(n)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "1 AS host", "'x' AS template")
+    for r in html_text.extract_main_text(table.union(table)).collect():
+        advert = "Kauf!\n\nBillig!\n\n" if "small" in r.url else ""
+        i = r.page_id
+        assert r.text == f"Kuchen {i}\n\nZutaten\n\n{i} Eier\n\nMehl\n\n{advert}Zubereitung\n\nAlles {i} Minuten lang sehr gut verrühren"
+    assert not html_text.extract_main_text(table.limit(0)).collect()
+
+
+def test_a_very_long_page_is_read_whole(spark):
+    body = "".join(f"<p class=c{i}>Satz {i}" for i in range(50_000))
+    rows = [(1, "https://a.example/", f"<nav>Menu</nav><main>{body}</main>")]
+    [row] = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert row.text == "\n\n".join(f"Satz {i}" for i in range(50_000))
+
+
 def test_wrapper_marks_repeated_and_optional_parts():
     forms = {}
     for page in ("<article><h1>a</h1><p>b</article>", "<article><h1>a</h1><p>b<p>c</article>", "<article><h1>a</h1><p>b<p>c<section>d</section></article>"):
-        form, sizes = html_text.fold(*html_text.skeleton(page))
-        forms[form] = sizes
-    wrapper, article = html_text.infer_wrapper(forms)
+        form, slots = html_text.fold(*html_text.skeleton(page))
+        forms[form] = [html_text.Slot(size, said, said) for size, said in slots]
+    wrapper, article, template = html_text.infer_wrapper(forms)
+    assert template == []
     assert article == "article"
     assert "(p,#)+" in wrapper and "(section)?" in wrapper
 
