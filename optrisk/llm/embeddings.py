@@ -134,6 +134,8 @@ def grid_blocks(vectors: DataFrame, vec_id: str, embedding: str, label: str, axe
                 ("low", pa.list_(pa.float64())), ("high", pa.list_(pa.float64())), ("ids", pa.binary()), ("units", pa.binary()),
             ]
             for i, lab, size, unit in zip(*(batch.column(c).to_pylist() for c in ("vec_id", "label", "size", "unit")), strict=True):
+                if held and (key, held[-1]) == ((lab, size), (i, unit)):
+                    continue  # a repeated row
                 if held and (key != (lab, size) or len(held) == rows):
                     yield block()
                     n, held = n + 1, []
@@ -145,7 +147,7 @@ def grid_blocks(vectors: DataFrame, vec_id: str, embedding: str, label: str, axe
     usable = vectors.where(F.col(label).isNotNull() & F.col(vec_id).isNotNull()).select(vec_id, embedding, label)
     located = usable.mapInArrow(locate, f"vec_id long, label {kind}, size int, cell array<int>, unit binary")
     order = ["label", "size", "cell", "vec_id"]
-    ordered = written(located, "grid-cells").repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = written(located, "grid-cells").repartitionByRange(*order).sortWithinPartitions(*order, "unit")
     return written(ordered.mapInArrow(cut, _BLOCK.format(label=kind)), "grid-blocks")
 
 
@@ -209,8 +211,8 @@ def near_duplicate_vectors(
     directly), ``component_id`` (the smallest ``vec_id`` that links reach, itself
     included) and ``kept`` (it is that vector). Vectors that are null, zero or
     hold null or non-finite parts, and rows with a null label or ``vec_id``, have
-    no links; vectors of different lengths are not compared. Rows that repeat
-    a ``vec_id`` share their links. Other columns are not read.
+    no links; vectors of different lengths are not compared. Repeated rows
+    count as one vector and share its links; if rows share a ``vec_id`` but not a vector, their links are added up. Other columns are not read.
     """
     axes = principal_axes(vectors, vec_id, embedding, AXES_SAMPLE, GRID_DIMENSIONS)
     blocks = grid_blocks(vectors, vec_id, embedding, label, axes, min_cosine, block_rows)

@@ -35,7 +35,8 @@ MIN_REVISIT_BYTES = 0
 
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORD = (
-    "page_id long, record_type string, uri string, payload_bytes long, payload_digest string, refers_to long, payload binary"
+    "page_id long, record_id string, record_type string, uri string, payload_bytes long, payload_digest string,"
+    " refers_to long, refers_to_id string, payload binary"
 )
 
 
@@ -74,25 +75,40 @@ def build_record(page_id: int | None, url: str | None, payload: bytes, first: in
 
 
 def parse_record(data: bytes) -> dict | None:
-    """The fields of a response or revisit record; None for other types."""
+    """The fields of a response or revisit record; None for other types.
+
+    A response without a digest gets that of its payload; a revisit without one, or without an
+    HTTP header that tells the length, has null there. Digests other than SHA-1 are returned with their name, unchecked.
+    """
     head, _, block = data.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:] if ": " in line)
-    if fields["WARC-Type"] not in ("response", "revisit"):
+    lines = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
+    fields = {name.strip().lower(): value.strip() for name, _, value in lines}
+    kind = fields.get("warc-type")
+    if kind not in ("response", "revisit"):
         return None
-    http, _, payload = block[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    stored = fields["WARC-Type"] == "response"
-    length = len(payload) if stored else int(re.search(rb"(?im)^Content-Length: *(\d+)", http)[1])
-    digest = base64.b32encode(hashlib.sha1(payload).digest()).decode() if stored else None
-    claimed = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    if stored and digest != claimed:
-        raise ValueError(f"{fields['WARC-Record-ID']}: the payload does not match its digest")
+    block = block[: int(fields.get("content-length", len(block)))]
+    http, found, payload = block.partition(b"\r\n\r\n")
+    if not found and not http.startswith(b"HTTP/"):
+        http, payload = b"", block
+    stored = kind == "response"
+    stated = re.search(rb"(?im)^Content-Length: *(\d+)", http)
+    claimed = fields.get("warc-payload-digest")
+    algorithm, _, value = (claimed or "").rpartition(":")
+    if algorithm.lower() in ("", "sha1"):
+        claimed = value or None
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode() if stored else claimed
+        if stored and claimed and digest != claimed.upper():
+            raise ValueError(f"{fields.get('warc-record-id')}: the payload does not match its digest")
+        claimed = digest
     return {
-        "page_id": page_of(fields["WARC-Record-ID"]),
-        "record_type": fields["WARC-Type"],
-        "uri": fields.get("WARC-Target-URI"),
-        "payload_bytes": length,
+        "page_id": page_of(fields.get("warc-record-id")),
+        "record_id": fields.get("warc-record-id"),
+        "record_type": kind,
+        "uri": fields.get("warc-target-uri"),
+        "payload_bytes": len(payload) if stored else stated and int(stated[1]),
         "payload_digest": claimed,
-        "refers_to": page_of(fields.get("WARC-Refers-To")),
+        "refers_to": page_of(fields.get("warc-refers-to")),
+        "refers_to_id": fields.get("warc-refers-to"),
         "payload": payload if stored else None,
     }
 
@@ -172,9 +188,9 @@ def write_warc(pages: DataFrame, folder: str, page_id: str = "page_id", url: str
 def read_warc(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES, payload: bool = True) -> DataFrame:
     """The response and revisit records of all ``*.warc.gz`` files in ``folder``.
 
-    ``page_id, record_type, uri, payload_bytes, payload_digest, refers_to,
-    payload``; a revisit gives the length and digest of the payload that it refers
-    to, and no payload. ``payload=False`` leaves that column out. Damaged members are
+    ``page_id, record_id, record_type, uri, payload_bytes, payload_digest, refers_to,
+    refers_to_id, payload``; a revisit gives the length and digest of the payload that it refers
+    to, and no payload. Archives of other writers have record ids but no ``page_id``. ``payload=False`` leaves that column out. Damaged members are
     skipped; a payload that does not match its digest stops the job.
     """
 
@@ -185,7 +201,7 @@ def read_warc(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES,
                 with files.open_input_file(name) as source:
                     rows, size = [], 0
                     for row in filter(None, map(parse_record, members_in_range(source, start, stop))):
-                        size += row["payload_bytes"] if payload else 100
+                        size += len(row["payload"] or b"") if payload else 100
                         rows.append({k: row[k] for k in columns.names})
                         if size > CHUNK * 64:
                             yield pa.RecordBatch.from_pylist(rows, columns)
@@ -207,4 +223,4 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write ``pages`` to archives in the shared work folder, and list the records read back from them."""
     folder = work_path(spark, "warc")
     write_warc(read_table(spark, data_dir, "pages"), folder)
-    return read_warc(spark, folder, payload=False).drop("uri")
+    return read_warc(spark, folder, payload=False).drop("uri", "record_id", "refers_to_id")

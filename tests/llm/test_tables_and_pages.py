@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 
 import numpy as np
@@ -29,12 +30,13 @@ def test_vector_links_match_all_pairs(spark):
             break
         root = low
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    df = df.union(df.where("vec_id % 50 = 0"))  # repeated rows count once
     for block_rows in (1000, 30):
         got = {r.vec_id: tuple(r)[1:] for r in embeddings.near_duplicate_vectors(df, block_rows=block_rows).collect()}
         for i in range(len(vectors)):
             assert got[i] == (linked[i].sum(), root[i], root[i] == i)
         assert all(got[i] == (0, i, True) for i in range(900, 905))
-    assert embeddings.near_duplicate_vectors(df.limit(0)).count() == 0
+    assert embeddings.near_duplicate_vectors(df.selectExpr("*", "1 AS size", "2 AS cell").limit(0)).count() == 0
 
 
 def test_archives_give_back_every_page(spark, scratch):
@@ -52,12 +54,36 @@ def test_archives_give_back_every_page(spark, scratch):
         stored = original == i
         expected.append((i, "response" if stored else "revisit", len(data), digest, None if stored else original, data if stored else None))
     for range_bytes in (1 << 24, 777):  # records that cross many borders
-        got = warc.read_warc(spark, f"{scratch}/archive", range_bytes).drop("uri").collect()
+        got = warc.read_warc(spark, f"{scratch}/archive", range_bytes).drop("uri", "record_id", "refers_to_id").collect()
         assert sorted(tuple(r)[:5] + (None if r.payload is None else bytes(r.payload),) for r in got) == expected
     warc.write_warc(df.limit(0), f"{scratch}/empty")
     assert warc.read_warc(spark, f"{scratch}/empty").count() == 0
 
 
+def test_archives_of_other_writers_are_read(spark, scratch):
+    # Records as other tools write them, made up for the test: few headers, other digests, one member for the whole file's info.
+    def member(*head, block=b""):
+        lines = "".join(f"{h}\r\n" for h in ("WARC/1.0", *head, f"Content-Length: {len(block)}"))
+        return gzip.compress(lines.encode() + b"\r\n" + block + b"\r\n\r\n")
+
+    page = b"HTTP/1.0 200 OK\r\n\r\n<p>\r\n\r\nhi"
+    records = [
+        member("WARC-Type: warcinfo", "WARC-Record-ID: <urn:uuid:0>", block=b"software: x"),
+        member("WARC-Type: response", "WARC-Record-ID: <urn:uuid:1>", block=page),
+        member("warc-type:response", "warc-record-id:<urn:uuid:2>", "WARC-Payload-Digest: md5:abc", block=page),
+        member("WARC-Type: revisit", "WARC-Record-ID: <urn:uuid:3>", "WARC-Refers-To: <urn:uuid:1>"),
+    ]
+    with open(f"{scratch}/other.warc.gz", "wb") as out:
+        out.write(b"".join(records))
+    got = sorted(warc.read_warc(spark, scratch, range_bytes=100).collect(), key=lambda r: r.record_id)
+    digest = base64.b32encode(hashlib.sha1(b"<p>\r\n\r\nhi").digest()).decode()
+    assert [(r.record_id[-2], r.page_id, r.payload_bytes, r.payload_digest, r.refers_to_id) for r in got] == [
+        ("1", None, 9, digest, None),
+        ("2", None, 9, "md5:abc", None),
+        ("3", None, None, None, "<urn:uuid:1>"),
+    ]
+
+
 def test_main_text(spark):
     page = (
         "<!DOCTYPE html><html><head><title>T</title><script>var x='</p><article>'</script></head><body><nav><ul><li><a href=/>Home</a></ul></nav>"
