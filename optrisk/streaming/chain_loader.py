@@ -45,13 +45,10 @@ def start_chain_load(
         files = files.option("maxFilesPerTrigger", max_files_per_trigger)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        grid = parse_workbook_grids(batch, folder).persist()  # the section scan reads it more than once
-        try:
-            rows = chain_ops.typed_contract_rows(chain_ops.sections_with_layout(grid), params)
-            newest = rows.groupBy("name").agg(F.max(F.struct("file", "row_no", *chain_ops.CHAIN_COLUMNS)).alias("row"))
-            write_batch(newest.select("row.*"), table_dir, batch_id)
-        finally:
-            grid.unpersist()
+        grid = parse_workbook_grids(batch, folder)
+        rows = chain_ops.typed_contract_rows(chain_ops.sections_with_layout(grid), params)
+        newest = rows.groupBy("name").agg(F.max(F.struct("file", "row_no", *chain_ops.CHAIN_COLUMNS)).alias("row"))
+        write_batch(newest.select("row.*"), table_dir, batch_id)
 
     writer = files.load(folder).writeStream.foreachBatch(load).option("checkpointLocation", checkpoint_dir)
     return writer.trigger(availableNow=True).start()

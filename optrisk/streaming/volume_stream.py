@@ -1,16 +1,13 @@
 """Daily option volume, moving averages and spike flags kept current as exchange rows arrive.
 
-The stream reads raw exchange rows (the seven text columns) from files.
-Re-sent rows, equal in all seven columns, are dropped by the stream's
-de-duplication state, which has no watermark: a row arriving weeks late is
-still recognised and still counted. Daily totals are a stateful
-aggregation per ``(ticker, dt)`` in update mode, so each micro-batch emits
-the new totals of the days it touched, late days included, which the table
-stores as the newest version of their day. Moving averages and flags follow
+The stream reads raw exchange rows (the seven text columns) from files and holds
+no state in memory. Each micro-batch adds its rows to a table by month of trade date, then sums the
+days it touched anew from all their stored rows, re-sent copies counted once. So a row that arrives weeks
+late still counts, and nothing has to be remembered for it. The new totals are stored
+as the newest version of their day. Moving averages and flags follow
 from the totals when the table is read, so a late row revises all days after it.
 
-State and progress live under the checkpoint location, so a stopped job
-resumes where it left off without losing or double-counting rows.
+A batch that runs again after a stop replaces its own rows and totals, so none are lost or counted twice.
 """
 
 from __future__ import annotations
@@ -21,8 +18,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from optrisk.config import DEFAULT_PARAMS, RiskParams
+from optrisk.functions.text import parse_us_date
 from optrisk.operators import volume as vol_ops
-from optrisk.streaming.upsert import read_newest, shuffle_partitions, write_batch
+from optrisk.streaming.upsert import BATCH_COLUMN, read_newest, write_batch
 
 RAW_VOLUME_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in vol_ops.RAW_VOLUME_COLUMNS[:-1]]
@@ -37,10 +35,14 @@ DAILY_TOTAL_SCHEMA = T.StructType(
 )
 
 
-def daily_totals_stream(raw_rows: DataFrame) -> DataFrame:
-    """Streaming daily totals from raw exchange rows: de-duplicated, typed, summed."""
-    exchange = vol_ops.clean_volume(raw_rows.dropDuplicates(vol_ops.RAW_VOLUME_COLUMNS))
-    return vol_ops.daily_volume(exchange)
+def touched_totals(spark: SparkSession, rows_dir: str, batch_id: int) -> DataFrame:
+    """The totals of every underlying and day that a batch brought rows for, over the rows of this and all earlier batches."""
+    dated = T.StructType([*RAW_VOLUME_SCHEMA, T.StructField("dt", T.DateType())])
+    places = [T.StructField(BATCH_COLUMN, T.LongType()), T.StructField("month", T.StringType())]
+    rows = spark.read.schema(T.StructType([*dated, *places])).parquet(rows_dir)
+    days = rows.where(F.col(BATCH_COLUMN) == batch_id).select("month", "underlying", "dt").distinct()
+    known = rows.where(F.col(BATCH_COLUMN) <= batch_id).join(days, ["month", "underlying", "dt"], "left_semi")
+    return vol_ops.daily_volume(vol_ops.ingest_exchange_volume(known))
 
 
 def start_volume_spike_stream(
@@ -51,35 +53,30 @@ def start_volume_spike_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
-    state_partitions: int | None = None,
+    rows_dir: str | None = None,
 ) -> StreamingQuery:
     """Start the stream from raw-row Parquet files at ``source`` into ``table_dir``.
 
     With ``available_now`` the query processes what has arrived and stops;
     otherwise it runs on ``processing_time`` triggers until stopped.
-    ``state_partitions`` sizes the de-duplication and total state when the
-    checkpoint is new (the session's shuffle partitions otherwise); a
-    running checkpoint keeps the count it was created with.
+    ``rows_dir`` keeps the rows themselves; it is ``table_dir`` with ``-rows`` if not given.
     """
     reader = spark.readStream.schema(RAW_VOLUME_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    totals = daily_totals_stream(reader.parquet(source))
+    rows_dir = rows_dir or f"{table_dir.rstrip('/')}-rows"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table_dir, batch_id)
+        dated = batch.withColumn("dt", parse_us_date(F.col("trade_date"))).where(F.col("dt").isNotNull())
+        write_batch(dated.withColumn("month", F.date_format("dt", "yyyy-MM")), rows_dir, batch_id, ["month"])
+        write_batch(touched_totals(batch.sparkSession, rows_dir, batch_id), table_dir, batch_id)
 
-    writer = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(merge)
-        .option("checkpointLocation", checkpoint_dir)
-    )
+    writer = reader.parquet(source).writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    with shuffle_partitions(spark, state_partitions):
-        return writer.start()
+    return writer.start()
 
 
 def read_daily_spikes(spark: SparkSession, table_dir: str, params: RiskParams = DEFAULT_PARAMS) -> DataFrame:
