@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from optrisk.operators import quality, reports
+from optrisk.operators import quality, reports, volume_summaries
 from optrisk.plans.pipeline import RiskPipeline
+from optrisk.session import shared_work_dir
 from optrisk.sources.tables import read_bars, read_grid, read_raw_volume
 
 
@@ -30,3 +33,11 @@ def stale_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_fit_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart data: each close beside its value on the fitted line."""
     return reports.linear_fit_values(RiskPipeline(bars=read_bars(spark, data_dir)).prices)
+
+
+def report_size_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per exchange and month, its usual and extreme volume reports, from daily summaries that it stores."""
+    pipe = RiskPipeline(raw_volume=read_raw_volume(spark, data_dir))
+    table = f"{shared_work_dir(spark)}/volume-summaries-{uuid.uuid4().hex}"
+    volume_summaries.add_delivery(pipe.exchange_volume, table, 0)
+    return volume_summaries.period_percentiles(volume_summaries.read_summaries(spark, table))

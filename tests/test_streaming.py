@@ -10,6 +10,7 @@ import pytest
 from optrisk.operators import prices as P
 from optrisk.operators import volume as V
 from optrisk.streaming.price_loader import read_price_table, start_price_history_load
+from optrisk.streaming.silent_venues import read_silences, start_silence_alerts
 from optrisk.streaming.upsert import compact, read_newest, write_batch
 from optrisk.streaming.volume_stream import (
     DAILY_TOTAL_SCHEMA,
@@ -94,3 +95,36 @@ def test_a_damaged_table_stops_the_reader(spark, scratch):
     (Path(scratch) / "damaged" / "part-0.parquet").write_text("not a table")  # made up for the test
     with pytest.raises(Exception, match="(?i)parquet|file"):
         read_newest(spark, f"{scratch}/damaged", DAILY_TOTAL_SCHEMA, ["ticker", "dt"]).collect()
+
+
+def silences(rows, hours):
+    """Each feed's last sign of life before a silence, found by walking its sorted times."""
+    times, clock = {}, max(r[-1] for r in rows)
+    for r in rows:
+        times.setdefault((r[2], r[4]), set()).add(r[-1])
+    limit = dt.timedelta(hours=hours)
+    return sorted(
+        (*feed, at, at + limit) for feed, seen in times.items() for at, after in zip(sorted(seen), [*sorted(seen)[1:], clock], strict=True) if after - at > limit
+    )
+
+
+def test_silent_venues_are_reported_once_however_the_rows_arrive(spark, scratch):
+    feeds = {  # hours of the signs of life
+        ("TKA", "CBOE"): range(0, 400, 5),
+        ("TKA", "BATS"): [0, 10, 60, 61, 200],  # silent, back, silent, back, silent
+        ("TKB", "C2"): [3, 27],  # never returns
+        ("TKB", "EDGX"): [0, 24, 48, 72],  # exactly a day apart: not silent until the end
+        ("TKC", "C2"): [371],  # a day before the clock's last reading, to the hour
+    }
+    rows = [("1/3/2026", t, t, "S", x, "5", T0 + dt.timedelta(hours=h)) for (t, x), hours in feeds.items() for h in hours]
+    rows.sort(key=lambda r: r[-1])
+    expected = silences(rows, 24)
+    assert len(expected) == 5
+    for name, cuts in {"one": [0], "many": [0, 9, 10, 40, 90]}.items():
+        src, table, ck = (f"{scratch}/{name}-{part}" for part in ("src", "alerts", "ck"))
+        for i, (a, b) in enumerate(zip(cuts, [*cuts[1:], len(rows)], strict=True)):
+            part = rows[a:b] + rows[a : a + 2]  # some rows twice
+            spark.createDataFrame(part, RAW_VOLUME_SCHEMA).coalesce(1).write.parquet(f"{src}/delivery_{i}")
+            if i in (1, 2, len(cuts) - 1):
+                start_silence_alerts(spark, f"{src}/*", table, ck, 24, max_files_per_trigger=1, state_partitions=2).awaitTermination()
+        assert _rows(read_silences(spark, table)) == expected
