@@ -83,22 +83,21 @@ def volume_coverage(exchange_volume: DataFrame, prices: DataFrame) -> DataFrame:
     return states.withColumn("state", state).groupBy("ticker", "dt").agg(*lists)
 
 
-def stale_quotes(scored: DataFrame, chain: DataFrame, prices: DataFrame, stale_days: int = STALE_DAYS) -> DataFrame:
+def stale_quotes(scored: DataFrame, prices: DataFrame, stale_days: int = STALE_DAYS) -> DataFrame:
     """Contracts whose last trade lies more than ``stale_days`` trading days before the valuation date.
 
-    A trading day is one on which any underlying has a price, so a missing bar makes no quote look fresher.
+    ``scored`` holds the contracts' ``last_trade`` too. A trading day is one on which any underlying has a price, so a
+    missing bar makes no quote look fresher.
     """
     days = prices.select("dt").distinct()
     span = days.agg(F.explode(F.sequence(F.min("dt"), F.max("dt"))).alias("day"))
     so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)  # one row per calendar day
     ranks = span.join(days, F.col("day") == F.col("dt"), "left").select("day", F.count("dt").over(so_far).alias("rank"))
-    traded = chain.where(F.col("last_trade").isNotNull()).select("name", "last_trade")
     at_trade = ranks.select(F.col("day").alias("last_trade"), F.col("rank").alias("trade_rank"))
     at_value = ranks.select(F.col("day").alias("val_dt"), F.col("rank").alias("value_rank"))
     since = (F.col("value_rank") - F.coalesce("trade_rank", F.lit(0))).cast("int")  # no rank: before the first price
     return (
-        scored.join(traded, "name")
-        .where(F.col("last_trade") < F.col("val_dt"))
+        scored.where(F.col("last_trade") < F.col("val_dt"))
         .join(at_value, "val_dt")
         .join(at_trade, "last_trade", "left")
         .withColumn("days_since", since)

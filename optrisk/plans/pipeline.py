@@ -132,9 +132,14 @@ class RiskPipeline:
     def valued(self) -> DataFrame:
         return val_ops.value_contracts(self.with_market, self.params)
 
+    @cached_property
+    def scored_quotes(self) -> DataFrame:
+        """Scored contracts with all columns of their quotes."""
+        return risk_ops.score_contracts(self.valued, self.params)
+
     @cached_property
     def scored(self) -> DataFrame:
-        return risk_ops.score_contracts(self.valued, self.params).select(*SCORED_COLUMNS)
+        return self.scored_quotes.select(*SCORED_COLUMNS)
 
     # volume
     @cached_property

@@ -27,7 +27,7 @@ def volume_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contracts last traded more than five trading days before the valuation date."""
     pipe = RiskPipeline(bars=read_bars(spark, data_dir), grid=read_grid(spark, data_dir))
-    return quality.stale_quotes(pipe.scored, pipe.chain, pipe.prices)
+    return quality.stale_quotes(pipe.scored_quotes, pipe.prices)
 
 
 def linear_fit_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,9 +33,9 @@ def test_days_since_the_last_trade(spark):
     days = [D[i] for i in (0, 1, 3, 4, 6, 7, 8, 9)]  # not every day is a trading day
     prices = spark.createDataFrame([(d,) for d in days], "dt date")
     trades = {"before": dt.date(2025, 1, 1), "closed": D[2], "edge": D[3], "day": D[1], "late": D[11], "never": None}
-    scored = spark.createDataFrame([(n, "T", "call", D[9], 1.0, 2, "review") for n in trades], "name string, ticker string, type string, val_dt date, mid double, score int, risk string")
-    chain = spark.createDataFrame(list(trades.items()), "name string, last_trade date")
-    got = {r.name: r.days_since for r in quality.stale_quotes(scored, chain, prices).collect()}
+    rows = [(n, "T", "call", t, D[9], 1.0, 2, "review") for n, t in trades.items()]
+    scored = spark.createDataFrame(rows, "name string, ticker string, type string, last_trade date, val_dt date, mid double, score int, risk string")
+    got = {r.name: r.days_since for r in quality.stale_quotes(scored, prices).collect()}
     expected = {n: sum(t < d <= D[9] for d in days) for n, t in trades.items() if t}
     assert got == {n: k for n, k in expected.items() if k > 5}
     assert got == {"before": 8, "closed": 6, "day": 6}
