@@ -98,6 +98,21 @@ def test_a_tied_strike_is_not_beyond(spark):
     assert [tuple(r) for r in quotes.arbitrage_scan(df).collect()] == [("low", "vertical", "T", 6.0, 2.0)]
 
 
+def windows_of(plan):
+    """The column names that each window of a plan reads."""
+    children = plan.children()
+    if plan.nodeName() == "Window":
+        yield {children.apply(0).output().apply(i).name() for i in range(children.apply(0).output().size())}
+    for i in range(children.size()):
+        yield from windows_of(children.apply(i))
+
+
+def test_only_strikes_are_ranked_within_an_expiry(spark):
+    schema = "name string, ticker string, type string, k double, exp date, bid double, ask double, s double, val_dt date, rf double"
+    read = list(windows_of(quotes.arbitrage_scan(spark.createDataFrame([], schema))._jdf.queryExecution().analyzed()))
+    assert read and not any("name" in columns for columns in read)
+
+
 def tree_value(s, k, t, rf, v, steps):
     """A put with and without early exercise, by a binomial tree."""
     up, dt = math.exp(v * math.sqrt(t / steps)), t / steps
