@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from optrisk.operators import risk as Rk
 from optrisk.operators import volume as V
+from optrisk.operators.valuation import attach_market_inputs
 
 RAW = "trade_date string, options_class string, underlying string, product_type string, exchange string, volume string, received_at timestamp"
 T0 = dt.datetime(2026, 1, 5, 18, 0)
@@ -82,3 +83,16 @@ def test_received_at_is_a_session_timestamp(spark, scratch):
     typed = V.clean_volume(spark.read.parquet(f"{scratch}/ov"))
     assert dict(typed.dtypes)["received_at"] == "timestamp"
     assert typed.first().received_at == T0
+
+
+def test_contracts_are_not_gathered_by_underlying_to_look_up_its_figures(spark):
+    chain = spark.range(4).selectExpr("'TKA' AS ticker", "cast(id AS string) AS name")
+    market = spark.range(1).selectExpr("'TKA' AS ticker", "9D AS spot", "DATE'2026-06-26' AS val_dt", "0.2D AS hist_vol")
+    latest = spark.range(1).selectExpr("'TKA' AS ticker", "5D AS tot_vol")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # tables that Spark takes for large
+    try:
+        for joined in (attach_market_inputs(chain, market), V.attach_latest_volume(chain, latest)):
+            assert "SortMergeJoin" not in joined._jdf.queryExecution().executedPlan().toString()
+            assert joined.count() == 4
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
