@@ -54,6 +54,17 @@ def test_volume_stream_equals_batch_after_restart(spark, scratch):
     assert read_daily_spikes(spark, table).where("weird_vol = 1").count() >= 1
 
 
+def test_a_late_row_is_added_without_reading_earlier_days_again(spark, scratch):
+    src, table, ck = f"{scratch}/src", f"{scratch}/daily", f"{scratch}/ck"
+    for i, volume in enumerate(("10", "7")):
+        row = ("1/5/2026", "TKA", "TKA", "S", "C2", volume, T0 + dt.timedelta(days=30 * i))
+        spark.createDataFrame([row], RAW_VOLUME_SCHEMA).write.parquet(f"{src}/delivery_{i}")
+        start_volume_spike_stream(spark, f"{src}/*", table, ck).awaitTermination()
+        for stored in Path(f"{table}-rows").rglob("*.parquet"):
+            stored.write_text("not a table")  # made up for the test: whoever reads it fails
+    assert [r.tot_vol for r in read_daily_spikes(spark, table).collect()] == [17.0]
+
+
 def test_price_loads_merge_to_clean_prices(spark, scratch):
     schema = "ticker string, bar_date date, open double, high double, low double, close double, adj_close double, volume double, loaded_at timestamp"
     d0 = dt.date(2026, 3, 2)
