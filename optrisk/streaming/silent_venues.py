@@ -1,72 +1,52 @@
 """Alerts for venues that stop delivering an underlying's option volume.
 
-Every row is a sign of life of its feed, an underlying at an exchange, whatever its trade date or volume. The stream keeps one
-small state per feed, its last sign of life, and a timer in event time that raises the alert without waiting for the
-feed's return. The clock is the greatest ``received_at`` over all feeds, so a quiet evening raises no alarm.
+Every row is a sign of life of its feed, an underlying at an exchange, whatever its trade date or volume. The stream keeps each
+feed's last sign of life in its table and compares all of them with the clock after every micro-batch, so that an alert is
+raised without waiting for the feed's return. The clock is the greatest ``received_at`` over all feeds, so a quiet
+evening raises no alarm.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from optrisk.streaming.upsert import session_setting, shuffle_partitions
+from optrisk.streaming.upsert import BATCH_COLUMN, read_batches, read_newest, shuffle_partitions, write_batch
 from optrisk.streaming.volume_stream import RAW_VOLUME_SCHEMA
 
 SILENT_HOURS = 240
-SILENCE_SCHEMA = "ticker string, exch string, last_at timestamp, alert_at timestamp"
-_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"  # the store that has timers
-
-
-class SilenceDetector(StatefulProcessor):
-    """Emits the last sign of life before each silence of more than ``limit`` microseconds, once."""
-
-    def __init__(self, limit: int):
-        self.limit = limit
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.state = handle.getValueState("last", "at long, alerted boolean")
-
-    def _silences(self, key: tuple, last: list[int]) -> pd.DataFrame:
-        ticker, exch = (pd.Series([part] * len(last), dtype=object) for part in key)
-        return pd.DataFrame({"ticker": ticker, "exch": exch, "last": pd.Series(last, dtype="int64")})
-
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        seen = set()
-        for batch in rows:
-            seen.update(batch["at"].unique().tolist())
-        last, alerted = self.state.get() if self.state.exists() else (None, False)
-        if last is not None:
-            self.handle.deleteTimer(self._due(last))
-        found = []
-        for at in sorted(seen):
-            if last is not None and at <= last:
-                continue
-            if last is not None and at - last > self.limit and not alerted:
-                found.append(last)
-            last, alerted = at, False
-        self.state.update((last, alerted))
-        if not alerted:
-            self.handle.registerTimer(self._due(last))
-        yield self._silences(key, found)
+SILENCE_COLUMNS = ["ticker", "exch", "last_at", "alert_at"]
+#: Last signs of life; those after which an alert was raised are marked.
+SIGN_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in SILENCE_COLUMNS[:2]]
+    + [T.StructField(c, T.TimestampType()) for c in SILENCE_COLUMNS[2:]]
+    + [T.StructField("raised", T.BooleanType())]
+)
 
-    def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        last, alerted = self.state.get()
-        self.state.update((last, True))
-        yield self._silences(key, [] if alerted else [last])
 
-    def _due(self, last: int) -> int:
-        return (last + self.limit) // 1000
+def changed_signs(signs: DataFrame, known: DataFrame, silent_hours: int) -> DataFrame:
+    """What ``signs`` of life change: each feed's last one, and those that a silence now follows, marked ``raised``.
 
-    def close(self) -> None:
-        pass
+    ``known`` are the last signs before. Signs older than their feed's last one change nothing.
+    """
+    c = F.col
+    old = known.select("ticker", "exch", "last_at", "raised", c("last_at").alias("known_at"))
+    new = signs.select("ticker", "exch", "last_at", F.lit(False).alias("raised"), F.lit(None).cast("timestamp").alias("known_at"))
+    both = old.unionByName(new)
+    clock = F.lit(both.agg(F.max("last_at")).first()[0]).cast("timestamp")
+    feed = Window.partitionBy("ticker", "exch")
+    following = F.lead("last_at").over(feed.orderBy("last_at", "raised"))
+    due = c("last_at") + F.expr(f"INTERVAL {int(silent_hours)} HOUR")
+    return (
+        both.withColumn("before", F.max("known_at").over(feed))
+        .where(c("before").isNull() | (c("last_at") >= c("before")))
+        .withColumns({"next_at": following, "alert_at": due})
+        .withColumn("silent", F.coalesce("next_at", clock) > c("alert_at"))
+        .where(~c("raised") & (c("silent") | (c("next_at").isNull() & c("known_at").isNull())))
+        .select(*SILENCE_COLUMNS, c("silent").alias("raised"))
+    )
 
 
 def start_silence_alerts(
@@ -79,35 +59,29 @@ def start_silence_alerts(
     available_now: bool = True,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start the stream from raw-row Parquet files at ``source``, appending one row per silence to ``table_dir``.
+    """Start the stream from raw-row Parquet files at ``source``, adding one alert per silence to ``table_dir``.
 
     Deliveries arrive in the order of ``received_at``; rows without it are left out. A stop and restart neither loses nor repeats an alert,
-    and repeated rows change nothing. ``state_partitions`` sizes the state when the checkpoint is made.
+    as a batch stores its alerts and signs of life together, and repeated rows change nothing. ``state_partitions`` sizes the stream's shuffles.
     """
     reader = spark.readStream.schema(RAW_VOLUME_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    signs = (
-        reader.parquet(source)
-        .where("received_at is not null")
-        # One millisecond behind the clock: rows of the same instant in the next delivery still count.
-        .withWatermark("received_at", "1 millisecond")
-        .select(F.col("underlying").alias("ticker"), F.col("exchange").alias("exch"), F.unix_micros("received_at").alias("at"), "received_at")
-    )
-    limit = silent_hours * 3_600_000_000
-    silences = signs.groupBy("ticker", "exch").transformWithStateInPandas(
-        SilenceDetector(limit), outputStructType="ticker string, exch string, last long", outputMode="Append", timeMode="EventTime"
-    )
-    alerts = silences.select(
-        "ticker", "exch", F.timestamp_micros("last").alias("last_at"), F.timestamp_micros(F.col("last") + limit).alias("alert_at")
-    )
-    writer = alerts.writeStream.format("parquet").outputMode("append").option("path", table_dir).option("checkpointLocation", checkpoint_dir)
+    signs = reader.parquet(source).where("received_at is not null")
+    signs = signs.select(F.col("underlying").alias("ticker"), F.col("exchange").alias("exch"), F.col("received_at").alias("last_at"))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        order = ["last_at", BATCH_COLUMN]
+        known = read_newest(batch.sparkSession, table_dir, SIGN_SCHEMA, ["ticker", "exch"], order, before=batch_id)
+        write_batch(changed_signs(batch, known, silent_hours), table_dir, batch_id)
+
+    writer = signs.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    with session_setting(spark, _STORE, _ROCKSDB), shuffle_partitions(spark, state_partitions):
+    with shuffle_partitions(spark, state_partitions):
         return writer.start()
 
 
 def read_silences(spark: SparkSession, table_dir: str) -> DataFrame:
     """The alerts raised so far."""
-    return spark.read.schema(SILENCE_SCHEMA).parquet(table_dir)
+    return read_batches(spark, table_dir, SIGN_SCHEMA).where("raised").select(*SILENCE_COLUMNS)

@@ -10,7 +10,7 @@ import pytest
 from optrisk.operators import prices as P
 from optrisk.operators import volume as V
 from optrisk.streaming.price_loader import read_price_table, start_price_history_load
-from optrisk.streaming.silent_venues import read_silences, start_silence_alerts
+from optrisk.streaming.silent_venues import SIGN_SCHEMA, changed_signs, read_silences, start_silence_alerts
 from optrisk.streaming.upsert import compact, read_newest, write_batch
 from optrisk.streaming.volume_stream import (
     DAILY_TOTAL_SCHEMA,
@@ -139,3 +139,15 @@ def test_silent_venues_are_reported_once_however_the_rows_arrive(spark, scratch)
             if i in (1, 2, len(cuts) - 1):
                 start_silence_alerts(spark, f"{src}/*", table, ck, 24, max_files_per_trigger=1, state_partitions=2).awaitTermination()
         assert _rows(read_silences(spark, table)) == expected
+
+
+def test_signs_of_life_change_only_their_own_feed(spark):
+    def hour(h):
+        return T0 + dt.timedelta(hours=h)
+
+    known = [("T", "back", hour(0), hour(24), True), ("T", "gone", hour(1), hour(25), False), ("T", "told", hour(2), hour(26), True)]
+    signs = [("T", "back", hour(60)), ("T", "back", hour(0)), ("T", "new", hour(59)), ("T", "gone", hour(-90))]
+    got = changed_signs(
+        spark.createDataFrame(signs, "ticker string, exch string, last_at timestamp"), spark.createDataFrame(known, SIGN_SCHEMA), 24
+    )
+    assert sorted((r.exch, r.last_at, r.raised) for r in got.collect()) == [("back", hour(60), False), ("gone", hour(1), True), ("new", hour(59), False)]
