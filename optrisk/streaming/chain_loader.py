@@ -1,6 +1,6 @@
 """The option-chain table kept current as chain workbooks arrive.
 
-Every workbook is read once: the stream remembers the files it has seen. A
+Every workbook, or archive of workbooks, is read once: the stream remembers the files it has seen. A
 sheet is parsed whole, and its typed contract rows are stored with the workbook
 and row they came from, so that the greatest ``(file, row_no)`` of a contract
 wins however the workbooks were delivered.
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from optrisk.config import DEFAULT_PARAMS, RiskParams
 from optrisk.operators import chain as chain_ops
-from optrisk.sources.workbooks import parse_workbook_grids
+from optrisk.sources.workbooks import WORKBOOK_FILES, parse_workbook_grids
 from optrisk.streaming.upsert import read_newest, write_batch
 
 _DATES = ("exp", "last_trade")
@@ -40,7 +40,7 @@ def start_chain_load(
 ) -> StreamingQuery:
     """Load the workbooks that have arrived under ``folder`` since the last run, then stop."""
     files = spark.readStream.format("binaryFile").schema(_FILES)
-    files = files.option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true")
+    files = files.options(**WORKBOOK_FILES)
     if max_files_per_trigger:
         files = files.option("maxFilesPerTrigger", max_files_per_trigger)
 
