@@ -93,6 +93,27 @@ def test_workbook_scans_read_a_folder(spark, scratch):
                     ("two.xlsx", 1, "Contract Name"), ("two.xlsx", 2, None), ("two.xlsx", 3, None)]
 
 
+def test_archives_of_workbooks_count_as_unpacked(spark, scratch):
+    import os
+
+    from optrisk.sources.workbooks import scan_workbook_grid, scan_workbook_table
+
+    os.makedirs(f"{scratch}/books/may")
+    for path in ("may/loose.xlsx", "may/notes.txt"):
+        with open(f"{scratch}/books/{path}", "wb") as f:
+            f.write(_tiny_workbook())
+    for archive, names in (("all.zip", ["a/one.xlsx", "two.xlsx", "readme.txt"]), ("may/more.zip", ["b/three.xlsx"])):
+        with zipfile.ZipFile(f"{scratch}/books/{archive}", "w") as z:
+            for name in names:
+                z.writestr(name, _tiny_workbook())
+    files = ["a/one.xlsx", "may/b/three.xlsx", "may/loose.xlsx", "two.xlsx"]
+    grid = scan_workbook_grid(spark, f"{scratch}/books").orderBy("file", "row_no").collect()
+    assert [(r.file, r.row_no) for r in grid] == [(file, i) for file in files for i in range(4)]
+    assert {tuple(r.cells) for r in grid if r.row_no == 3} == {(None, "x", "TRUE")}
+    table = scan_workbook_table(spark, f"{scratch}/books", ["Calls"])
+    assert sorted((r.file, r.row_no) for r in table.collect()) == [(file, i) for file in files for i in (1, 2, 3)]
+
+
 def test_export_replaces_folders_of_dropped_tickers(spark, data_root, scratch):
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
@@ -105,3 +126,22 @@ def test_export_replaces_folders_of_dropped_tickers(spark, data_root, scratch):
         assert {r.ticker for r in back.select("ticker").distinct().collect()} == {keep}
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+def test_stored_scores_are_arranged_for_the_export(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+
+    from optrisk.plans.daily_run import run_daily_risk
+    from optrisk.sources.tables import read_bars, read_grid, read_raw_volume
+    from optrisk.streaming.upsert import session_setting
+
+    small = f"{data_root}/sf0.001"
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        run_daily_risk(spark, read_bars(spark, small), read_grid(spark, small), read_raw_volume(spark, small), scratch)
+    place = F.struct("ticker", "name")
+    files = spark.read.parquet(f"{scratch}/scored").groupBy(F.input_file_name()).agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    ranges = sorted((r[0], r[1]) for r in files.select("first", "last").collect())
+    assert len(ranges) > 1
+    assert all(last < first for (_, last), (first, _) in zip(ranges, ranges[1:]))
+    back = sinks.read_scores_csv(spark, f"{scratch}/scores_csv", SCORED_SCHEMA)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, jobs.contract_scoring(spark, small).collect()))
