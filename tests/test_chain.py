@@ -110,3 +110,9 @@ def test_headers_numbers_and_canonical_names(spark):
     exp = {r.name: (r.ticker, r.exp) for r in C.contract_expiry(C.parse_chain_sections(grid)).collect()}
     assert exp["TKA260717C00100000"] == ("TKA", dt.date(2026, 7, 17))
     assert exp["TKA261340P00080000"] == ("TKA", None)
+
+
+def test_columns_that_a_report_leaves_out_are_not_parsed(spark):
+    chain = C.chain_ingest(C.sections_with_layout(_sample(spark)))
+    assert "M/d/yyyy" in chain._jdf.queryExecution().optimizedPlan().toString()
+    assert "M/d/yyyy" not in chain.select("name", "k")._jdf.queryExecution().optimizedPlan().toString()

@@ -145,3 +145,11 @@ def test_stored_scores_are_arranged_for_the_export(spark, data_root, scratch):
     assert all(last < first for (_, last), (first, _) in zip(ranges, ranges[1:]))
     back = sinks.read_scores_csv(spark, f"{scratch}/scores_csv", SCORED_SCHEMA)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, jobs.contract_scoring(spark, small).collect()))
+
+
+def test_exported_contracts_are_counted_without_parsing_them(spark, data_root, scratch):
+    scored = jobs.contract_scoring(spark, f"{data_root}/sf0.001")
+    sinks.write_scores_csv(scored, f"{scratch}/export")
+    counts = sinks.count_exported(spark, f"{scratch}/export", SCORED_SCHEMA)
+    assert "ReadSchema: struct<>" in counts._jdf.queryExecution().toString()
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, scored.groupBy("ticker").count().collect()))
