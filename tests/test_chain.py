@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from optrisk.operators import chain as C
+from optrisk.plans.pipeline import RiskPipeline
 
 GRID = "file string, row_no bigint, cells array<string>"
 NBSP = "\u00a0"
@@ -72,6 +75,30 @@ def test_chunked_scan_equals_whole_file_scan(spark):
         assert {tuple(map(str, r)) for r in C.parse_chain_sections(grid, chunk_rows=chunk).collect()} == whole
 
 
+def test_chunks_take_over_markers_and_headers_in_files_without_names(spark):
+    header = ["Contract Name", "Strike"]
+    rows = [["Calls"], header, ["TKA260717C00001000", "1"], ["TKA260717C00002000", "2"], ["Puts"], ["TKA260717P00001000", "1"]]
+    grid = _grid(spark, _sheet(None, rows) + [(None, None, header[::-1]), (None, 9, ["TKA260717P00002000", "2"])])
+    whole = sorted(map(str, C.parse_chain_sections(grid).collect()))
+    assert len(whole) == 4
+    assert sorted(map(str, C.parse_chain_sections(grid, chunk_rows=2).collect())) == whole
+
+
+def test_a_long_sheet_does_not_fill_one_task(spark):
+    n = 4 * C.CHUNK_ROWS
+    head = _grid(spark, _sheet("long.xlsx", [["Puts"], ["Contract Name", "Strike"]]))
+    contract = F.array(F.format_string("TKA260717P%08d", "id"), F.col("id").cast("string"))
+    body = spark.range(2, n).select(F.lit("long.xlsx").alias("file"), F.col("id").alias("row_no"), contract.alias("cells"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sections = RiskPipeline(grid=head.union(body)).sections.where("type = 'put' AND header[1] = 'Strike'")
+        tasks = [r["count"] for r in sections.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(tasks) == n - 2
+    assert max(tasks) <= n / 2
+
+
 def test_chain_ingest_types_and_dedupes(spark):
     chain = {r.name: r for r in C.chain_ingest(C.parse_chain_sections(_sample(spark))).collect()}
     assert set(chain) == {"TKA260717C00100000", "TKA260717P00090000", "TKA261340P00080000", "TKB260619P00010000", "TKB260619P00012000"}
